@@ -157,3 +157,61 @@ def approx_friend_age_median(spark: SparkSession, base: str, as_of=None,
     return c.groupBy("user_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_counted"),
         F.percentile_approx("age", 0.5, accuracy).cast("int").alias("median_est"))
+
+
+def age_imputation(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """user_id, labelled, predicted_age: ages predicted from linked users' ages."""
+    from kinship.operators import lists as L
+    from kinship.operators.learn import impute_ages
+
+    ages = common.profile_ages(spark, base, as_of).select("user_id", "age", "valid")
+    links = L.undirected_links(common.edges(spark, base))
+    return impute_ages(ages, links)
+
+
+# Exact results as DuckDB statements, with as_of = today.
+USER_AGES_SQL = common.with_ctes(common.PROFILES_SQL, body="""
+SELECT user_id, birth_date, age, valid FROM ua""")
+
+AVERAGE_FRIEND_AGE_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, common.PROFILES_SQL, body="""
+, contrib AS (SELECT c.user_id, a.age FROM (SELECT user_id, unnest(friends) AS friend_id FROM cl) c
+              JOIN ua a ON a.user_id = c.friend_id)
+SELECT user_id, CAST(count(*) AS INTEGER) AS n_counted, avg(age) AS avg_age FROM contrib GROUP BY user_id""")
+
+AVERAGE_AGE_BY_FIRST_NAME_SQL = common.with_ctes(common.PROFILES_SQL, body="""
+SELECT p.field_1 AS key, count(*) AS n_users, avg(a.age) AS score
+FROM cp p JOIN ua a USING (user_id) WHERE p.field_1 IS NOT NULL GROUP BY p.field_1""")
+
+TOP_FIRST_NAMES_BY_AGE_SQL = common.with_ctes(common.PROFILES_SQL, body="""
+, s AS (SELECT p.field_1 AS key, avg(a.age) AS score
+        FROM cp p JOIN ua a USING (user_id) WHERE p.field_1 IS NOT NULL GROUP BY p.field_1)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, key DESC) AS INTEGER) AS rank, key, score
+FROM s ORDER BY score DESC, key DESC LIMIT 20""")
+
+TOP_USERS_BY_FRIEND_AGE_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, common.PROFILES_SQL, body=r"""
+, contrib AS (SELECT c.user_id, a.age FROM (SELECT user_id, unnest(friends) AS friend_id FROM cl) c
+              JOIN ua a ON a.user_id = c.friend_id)
+, s AS (SELECT user_id, avg(age) AS avg_age FROM contrib GROUP BY user_id)
+, best AS (SELECT CAST(row_number() OVER (ORDER BY avg_age DESC, user_id DESC) AS INTEGER) AS rank,
+                  user_id, avg_age FROM s ORDER BY avg_age DESC, user_id DESC LIMIT 20)
+SELECT b.rank, b.user_id,
+       regexp_replace(p.address, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS address, b.avg_age
+FROM best b JOIN cp p USING (user_id)""")
+
+OLDEST_FRIEND_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, common.PROFILES_SQL, body="""
+, contrib AS (SELECT c.user_id, c.friend_id, a.age FROM (SELECT user_id, unnest(friends) AS friend_id FROM cl) c
+              JOIN ua a ON a.user_id = c.friend_id WHERE a.valid)
+SELECT user_id, arg_min(friend_id, (-age, friend_id)) AS friend_id, CAST(max(age) AS INTEGER) AS age
+FROM contrib GROUP BY user_id""")
+
+FRIEND_AGE_GAP_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, common.PROFILES_SQL, body="""
+SELECT e.user_id, count(*) AS n_pairs, avg(abs(au.age - af.age)) AS mean_gap
+FROM e JOIN ua au ON au.user_id = e.user_id AND au.valid
+       JOIN ua af ON af.user_id = e.friend_id AND af.valid
+GROUP BY e.user_id""")
+
+BIRTH_DATE_QUALITY_SQL = common.with_ctes(common.PROFILES_SQL, body="""
+SELECT CASE WHEN p.birth_raw IS NULL THEN 'missing' WHEN NOT a.valid THEN 'invalid'
+            WHEN a.birth_date > current_date THEN 'future' ELSE 'valid' END AS outcome,
+       count(*) AS n_users
+FROM cp p JOIN ua a USING (user_id) GROUP BY 1""")

@@ -123,3 +123,68 @@ __all__ = [
     "friend_lists_from_events",
     "events_vs_lists_reconciliation",
 ]
+
+
+# Exact results as DuckDB statements.
+_STATE = r"""
+WITH v AS (
+  SELECT DISTINCT event_id, user_id, friend_id,
+         lower(regexp_replace(action, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS action, event_time
+  FROM friend_events),
+vv AS (SELECT * FROM v WHERE action IN ('add', 'remove') AND friend_id IS NOT NULL),
+st AS (SELECT user_id, friend_id, arg_max(action, (event_time, event_id)) AS last_action,
+              max(event_time) AS since_, count(DISTINCT event_id) AS n_events
+       FROM vv GROUP BY user_id, friend_id),
+state AS (SELECT user_id, friend_id, since_ AS since, n_events FROM st WHERE last_action = 'add')
+"""
+
+FRIENDSHIP_STATE_FROM_EVENTS_SQL = _STATE + "SELECT user_id, friend_id, since, n_events FROM state"
+
+FOLLOWER_COUNTS_SQL = _STATE + """
+SELECT friend_id, count(DISTINCT user_id) AS n_followers FROM state GROUP BY friend_id"""
+
+FRIEND_LISTS_FROM_EVENTS_SQL = _STATE + """
+, g AS (SELECT user_id, list_sort(list(DISTINCT friend_id)) AS friends FROM state GROUP BY user_id)
+SELECT user_id, friends, user_id || chr(9) || array_to_string(friends, ',') AS line FROM g"""
+
+LATE_EVENT_REPORT_SQL = """
+SELECT DISTINCT event_id, user_id, friend_id,
+       CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS delay_seconds
+FROM friend_events WHERE epoch_us(received_at) - epoch_us(event_time) > 3600000000"""
+
+DAILY_ACTIVE_USERS_BY_CLIENT_SQL = """
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, coalesce(client, 'unknown') AS client,
+       count(DISTINCT user_id) AS n_users, count(DISTINCT event_id) AS n_events
+FROM friend_events GROUP BY 1, 2"""
+
+HOURLY_FRIENDSHIP_CHANGES_SQL = r"""
+WITH v AS (
+  SELECT DISTINCT event_id, user_id,
+         lower(regexp_replace(action, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS action,
+         date_trunc('hour', event_time AT TIME ZONE 'UTC') AS window_start
+  FROM friend_events)
+SELECT window_start, action, count(DISTINCT event_id) AS n_events, count(DISTINCT user_id) AS n_users
+FROM v WHERE action IN ('add', 'remove') GROUP BY 1, 2"""
+
+HOT_ACCOUNTS_HOURLY_TOP_SQL = r"""
+WITH v AS (
+  SELECT DISTINCT event_id, user_id, friend_id,
+         lower(regexp_replace(action, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS action,
+         date_trunc('hour', event_time AT TIME ZONE 'UTC') AS window_start
+  FROM friend_events),
+c AS (SELECT window_start, friend_id, count(DISTINCT user_id) AS n_adders FROM v
+      WHERE action = 'add' AND friend_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n_adders DESC, friend_id) AS INTEGER) AS rank FROM c)
+SELECT window_start, rank, friend_id, n_adders FROM r WHERE rank <= 3"""
+
+DEDUP_FRIEND_EVENTS_SQL = """
+SELECT DISTINCT event_id, user_id, friend_id, action, event_time, received_at, client FROM friend_events"""
+
+EVENTS_VS_LISTS_RECONCILIATION_SQL = common.with_ctes(
+    common.FRIEND_LISTS_SQL,
+    _STATE.replace("WITH v AS", "v AS", 1),
+    body="""
+, s AS (SELECT user_id, friend_id FROM state WHERE user_id <> friend_id)
+SELECT user_id, friend_id, 'lists_only' AS side FROM (SELECT user_id, friend_id FROM e EXCEPT SELECT * FROM s)
+UNION ALL
+SELECT user_id, friend_id, 'events_only' AS side FROM (SELECT * FROM s EXCEPT SELECT user_id, friend_id FROM e)""")

@@ -128,3 +128,41 @@ def write_friend_lists_text(spark: SparkSession, base: str) -> DataFrame:
 def save_friend_lists_text(spark: SparkSession, base: str, out: str) -> None:
     """Write the current lists as adjacency text into a new folder (fails if it exists)."""
     write_lines(write_friend_lists_text(spark, base), "line", out)
+
+
+# Exact results as DuckDB statements (see common.FRIEND_LISTS_SQL).
+READ_FRIEND_LISTS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body="""
+SELECT line_id, user_id, friends, n_fields FROM fl""")
+
+READ_PROFILES_SQL = common.with_ctes(common.PROFILES_SQL, body="""
+SELECT line_id, user_id, field_1, address, state, zip, birth_raw, n_fields FROM pl""")
+
+CURRENT_FRIEND_LISTS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body="""
+SELECT user_id, friends, n_friends, line_id FROM cl""")
+
+CURRENT_PROFILES_SQL = common.with_ctes(common.PROFILES_SQL, body="""
+SELECT user_id, field_1, address, state, zip, birth_raw, line_id FROM cp""")
+
+VALIDATE_FRIEND_LINES_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body="""
+SELECT line_id, user_id, n_fields,
+       CASE WHEN n_fields = 2 THEN 'ok' WHEN n_fields > 2 THEN 'extra_fields' ELSE 'no_list' END AS status
+FROM fl""")
+
+VALIDATE_PROFILE_LINES_SQL = common.with_ctes(common.PROFILES_SQL, body=r"""
+SELECT line_id, user_id, n_fields,
+       CASE WHEN line = '' THEN 'empty' WHEN n_fields < 11 THEN 'short'
+            WHEN NOT coalesce(regexp_matches(birth_raw, '^[ \t]*([0-9]{1,4})/[ \t]*([0-9]{1,4})/[ \t]*([0-9]{1,4})([^0-9]|$)'), false)
+            THEN 'bad_birth_date' ELSE 'ok' END AS status
+FROM pl""")
+
+DUPLICATE_LINES_REPORT_SQL = """
+SELECT 'friend_lists' AS source, line, count(*) AS n_copies,
+       arg_min(line_id, (landed_at, source_file, line_no)) AS first_line_id
+FROM friend_lists WHERE line <> '' GROUP BY line HAVING count(*) > 1
+UNION ALL
+SELECT 'profile_lines' AS source, line, count(*) AS n_copies,
+       arg_min(line_id, (landed_at, source_file, line_no)) AS first_line_id
+FROM profile_lines WHERE line <> '' GROUP BY line HAVING count(*) > 1"""
+
+WRITE_FRIEND_LISTS_TEXT_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body="""
+SELECT user_id, user_id || chr(9) || array_to_string(friends, ',') AS line FROM cl""")

@@ -78,3 +78,25 @@ def pair_combined_friends_report(spark: SparkSession, base: str, a: str = "3",
 def save_report(df: DataFrame, out: str) -> None:
     """Write ``key<TAB>value`` lines into a new folder."""
     write_lines(df, key_value_line("key", "value"), out)
+
+
+# Exact results as DuckDB statements.
+_PAIRS = """
+, rq AS (SELECT DISTINCT user_a, user_b FROM pair_requests
+         WHERE user_a IS NOT NULL AND user_b IS NOT NULL)
+, pl2 AS (SELECT rq.user_a, rq.user_b, a.friends AS fa, b.friends AS fb
+          FROM rq JOIN cl a ON a.user_id = rq.user_a AND len(a.friends) > 0
+                  JOIN cl b ON b.user_id = rq.user_b AND len(b.friends) > 0)"""
+
+MUTUAL_FRIENDS_FOR_REQUESTS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body=_PAIRS + """
+SELECT user_a, user_b, list_filter(fa, lambda x: list_contains(fb, x)) AS mutual,
+       CAST(len(list_filter(fa, lambda x: list_contains(fb, x))) AS INTEGER) AS n_mutual FROM pl2""")
+
+COMBINED_FRIENDS_FOR_REQUESTS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body=_PAIRS + """
+SELECT user_a, user_b, list_concat(fa, fb) AS combined,
+       CAST(len(fa) + len(fb) AS INTEGER) AS n_combined FROM pl2""")
+
+PAIR_FRIEND_ZIPS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, common.PROFILES_SQL, body=_PAIRS + """
+, el AS (SELECT user_a, user_b, CAST(generate_subscripts(c, 1) - 1 AS INTEGER) AS pos, unnest(c) AS friend_id
+         FROM (SELECT user_a, user_b, list_concat(fa, fb) AS c FROM pl2))
+SELECT el.user_a, el.user_b, el.pos, el.friend_id, cp.zip FROM el JOIN cp ON cp.user_id = el.friend_id""")

@@ -36,3 +36,11 @@ def save_zip_directory(spark: SparkSession, base: str, out: str) -> None:
     """Write ``user_id<TAB>zip`` lines in ascending byte order; a null zip as ''."""
     write_lines(zip_directory(spark, base), key_value_line("user_id", "zip"), out,
                 order_by=[F.col("user_id")])
+
+
+# Exact results as DuckDB statements.
+USERS_WITH_FRIENDS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body="""
+SELECT DISTINCT user_id, 1 AS marker FROM fl WHERE n_fields > 1""")
+
+ZIP_DIRECTORY_SQL = common.with_ctes(common.PROFILES_SQL, body="""
+SELECT user_id, zip FROM cp""")
