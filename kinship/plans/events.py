@@ -52,11 +52,16 @@ def daily_active_users_by_client(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_users"), F.sum("n").cast("long").alias("n_events"))
 
 
-def approx_daily_active_users(spark: SparkSession, base: str, rsd: float = 0.004) -> DataFrame:
-    """day, n_users_est: HyperLogLog estimate of distinct acting users per UTC day."""
+def approx_daily_active_users(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:
+    """day, n_users_est: HyperLogLog estimate of distinct acting users per UTC day.
+
+    Sketches with 2^16 buckets have a relative standard error near 0.4%;
+    small days stay in the sketch's exact list mode.
+    """
     ev = common.friend_events(spark, base)
-    return ev.groupBy(E.utc_day("event_time").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("n_users_est"))
+    sk = ev.groupBy(E.utc_day("event_time").alias("day")).agg(
+        F.hll_sketch_agg("user_id", lg_k).alias("sk"))
+    return sk.select("day", F.hll_sketch_estimate("sk").cast("long").alias("n_users_est"))
 
 
 def hourly_friendship_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -29,10 +29,16 @@ DEFAULT_CONF = {
 
 def build_session(app: str = "kinship", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the settings the jobs expect (UTC, AQE on)."""
+    """Return a session with the settings the jobs expect (UTC, AQE on).
+
+    With a ``local`` master the driver is also the only executor, so it gets
+    a larger heap unless ``conf`` says otherwise.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+        if master.startswith("local") and "spark.driver.memory" not in (conf or {}):
+            builder = builder.config("spark.driver.memory", "16g")
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
