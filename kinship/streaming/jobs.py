@@ -42,12 +42,14 @@ QUARANTINE_SCHEMA = ("line_id bigint, user_id string, n_fields int, line string,
 
 def table_stream(spark: SparkSession, table_path: str, schema: str,
                  max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of a landing folder; ``table_path`` may name
-    a folder or a file pattern inside one (``<folder>/<name>.parquet``)."""
+    """Stream the Parquet files of a landing folder, including nested folders
+    such as ``batch=07/part-00000``; ``table_path`` may name a folder or a
+    file pattern inside one (``<folder>/<name>.parquet``)."""
     folder, pattern = table_path, None
     if not os.path.isdir(table_path) and "://" not in table_path:
         folder, pattern = os.path.dirname(table_path), os.path.basename(table_path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+              .option("recursiveFileLookup", "true"))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
