@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinship.functions.text import java_trim
 from kinship.operators import graph as G
+from kinship.operators import hubs as H
 from kinship.operators import lists as L
 from kinship.operators.topk import top_k
 from kinship.plans import common
@@ -70,7 +71,7 @@ def mutual_friend_counts(spark: SparkSession, base: str) -> DataFrame:
 def friend_recommendations(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """user_id, rank, candidate, n_mutual: top-n friends of friends per user."""
     lists = common.current_lists(spark, base)
-    return G.recommendations(L.distinct_friends(lists), L.edges_from_lists(lists), n)
+    return H.recommendations_exact(L.distinct_friends(lists), L.edges_from_lists(lists), n)
 
 
 def triangle_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -86,7 +87,7 @@ def clustering_coefficient(spark: SparkSession, base: str) -> DataFrame:
 def two_hop_reach(spark: SparkSession, base: str) -> DataFrame:
     """user_id, n_direct, n_reach: distinct ids within two steps."""
     lists = common.current_lists(spark, base)
-    return G.two_hop_reach(lists, L.distinct_friends(lists))
+    return H.two_hop_reach_exact(lists, L.distinct_friends(lists))
 
 
 def zip_locality(spark: SparkSession, base: str) -> DataFrame:

@@ -223,3 +223,21 @@ def test_label_propagation_covers_every_linked_id(spark, base):
     for r in rows:
         sizes[r["community"]] += 1
     assert all(sizes[r["community"]] == r["community_size"] for r in rows)
+
+
+@pytest.mark.parametrize("heavy", [2, 5, 1000])
+def test_hub_split_matches_plain_expansion(spark, base, heavy):
+    from kinship.operators import graph as G
+    from kinship.operators import hubs as H
+    from kinship.plans import common
+    from kinship.operators import lists as L
+
+    lists = common.current_lists(spark, base)
+    nb = L.distinct_friends(lists)
+    e = L.edges_from_lists(lists)
+    plain = {tuple(r) for r in G.two_hop_reach(lists, nb).collect()}
+    split = {tuple(r) for r in H.two_hop_reach_exact(lists, nb, heavy).collect()}
+    assert plain == split
+    plain_rec = {tuple(r) for r in G.recommendations(nb, e).collect()}
+    split_rec = {tuple(r) for r in H.recommendations_exact(nb, e, 10, heavy).collect()}
+    assert plain_rec == split_rec
