@@ -2,7 +2,7 @@
 
 Friend lists, user profiles, earlier score files and a friendship change feed
 arrive as raw text lines.  This package parses them with the same lenient,
-line-oriented rules the original batch jobs used, keeps current tables of
+line-oriented rules the files were written for, keeps current tables of
 lists and profiles, and answers questions about the graph (mutual friends,
 reach, communities, ages of friends, ...) as plain DataFrame functions that
 Spark's optimizer plans and distributes.

@@ -1,14 +1,13 @@
 """Lenient birth dates and ages.
 
-Birth dates are free text in month/day/year order.  The original jobs parsed
-them leniently: one to four digits per part, spaces after a slash, any text
+Birth dates are free text in month/day/year order, read leniently: one to four digits per part, spaces after a slash, any text
 after the year, and days or months that overflow roll into the next month or
 year (02/30/1971 is 2 March 1971, 00/00/1990 is 30 November 1989).  The year
 is taken literally, so ``90`` is the year 90.
 
 Age on a date compares the day of the year, not month and day, so around
-leap years a birthday counts one day early or late; that rule is kept on
-purpose because published results depend on it.
+leap years a birthday counts one day early or late; the rule is kept on
+purpose so that ages agree with results computed earlier.
 """
 
 from __future__ import annotations
@@ -48,7 +47,7 @@ def age_on(birth_date: Column | str, as_of: Column) -> Column:
 
 
 def as_of_date(as_of=None) -> Column:
-    """The reference date as a column: a given date/ISO text, else today."""
+    """The date ages are computed on, as a column: a given date/ISO text, else today."""
     if as_of is None:
         return F.current_date()
     return F.lit(str(as_of)).cast("date")

@@ -1,9 +1,9 @@
 """Text rules of the line-oriented jobs, as Spark column expressions.
 
-The raw files were read by code that splits lines the way ``String.split``
-does (trailing empty fields are dropped, but an empty string stays one empty
-field) and trims the way ``String.trim`` does (every character up to U+0020
-is whitespace, including TAB and CR).  Spark's own ``split`` keeps trailing
+The raw line formats are defined by Java's ``String.split`` (trailing empty
+fields are dropped, but an empty string stays one empty field) and
+``String.trim`` (every character up to U+0020 is whitespace, including TAB
+and CR).  Spark's own ``split`` keeps trailing
 empty fields and its ``trim`` only strips spaces, so these helpers rebuild
 the rules from ``regexp_replace`` and ``split``; everything stays JVM-side.
 """
