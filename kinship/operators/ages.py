@@ -2,9 +2,9 @@
 
 The profile side is pruned to (user_id, age) before any join, so the
 shuffle that brings friends' ages to list owners moves two small columns.
-Popular friend ids make that join skewed; adaptive execution splits the
-skewed partitions (the profile side holds one row per id), so no side is
-ever forced into a broadcast.
+Popular friend ids make that join skewed; ``skew.lookup_join`` joins the
+few hot ids against a broadcast of their own profile rows and shuffles the
+rest, so no task receives a celebrity's whole audience.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kinship.functions.dates import age_on, birth_date_is_valid, lenient_birth_date
 from kinship.operators.lists import friend_positions
+from kinship.operators.skew import lookup_join
 
 
 def user_ages(profiles: DataFrame, as_of: Column) -> DataFrame:
@@ -30,7 +31,7 @@ def friend_age_contributions(lists: DataFrame, ages: DataFrame) -> DataFrame:
     """
     elems = friend_positions(lists)
     prof = ages.select(F.col("user_id").alias("friend_id"), "age", "valid", "birth_date")
-    return elems.join(prof, "friend_id")
+    return lookup_join(elems, prof, "friend_id")
 
 
 def average_friend_age(contributions: DataFrame) -> DataFrame:

@@ -9,9 +9,8 @@ Scale notes:
   partial counts, so a celebrity id named by a third of all lists costs one
   row per task before the shuffle.
 * Joins that bring a friend's own neighbour array to each edge are keyed by
-  the friend id, which is skewed for popular ids; the array side holds one
-  row per id, and adaptive skew-join splitting divides the hot partitions of
-  the edge side.
+  the friend id, which is skewed for popular ids; ``skew.lookup_join``
+  broadcasts the arrays of the few hot ids and shuffles the rest.
 * No job enumerates all pairs of users that share a friend.  Mutual-friend
   counts intersect two neighbour arrays per edge; triangles orient every
   link from the lower-degree end (so every oriented neighbourhood holds at
@@ -23,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinship.operators.skew import lookup_join
 from kinship.operators.topk import top_k_per_group
 
 
@@ -69,7 +69,7 @@ def mutual_counts(nbrs: DataFrame) -> DataFrame:
     """user_id, friend_id, n_mutual for every edge: |N(u) & N(f)|."""
     per_edge = nbrs.select("user_id", "nbrs", F.explode("nbrs").alias("friend_id"))
     other = nbrs.select(F.col("user_id").alias("friend_id"), F.col("nbrs").alias("nbrs_f"))
-    joined = per_edge.join(other, "friend_id", "left")
+    joined = lookup_join(per_edge, other, "friend_id", "left")
     n = F.coalesce(F.size(F.array_intersect("nbrs", "nbrs_f")), F.lit(0))
     return joined.select("user_id", "friend_id", n.cast("long").alias("n_mutual"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinship.functions.dates import as_of_date
 from kinship.functions.text import java_trim
 from kinship.operators import ages as ages_op
+from kinship.operators.skew import lookup_join
 from kinship.operators.topk import top_k, top_k_per_group
 from kinship.plans import common
 from kinship.sources.lines import parse_score_lines
@@ -126,7 +127,7 @@ def friend_age_gap(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     e = common.edges(spark, base)
     mine = ages.withColumnRenamed("age", "age_u")
     theirs = ages.select(F.col("user_id").alias("friend_id"), F.col("age").alias("age_f"))
-    pairs = e.join(mine, "user_id").join(theirs, "friend_id")
+    pairs = lookup_join(e.join(mine, "user_id"), theirs, "friend_id")
     return pairs.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.avg(F.abs(F.col("age_u") - F.col("age_f"))).alias("mean_gap"))

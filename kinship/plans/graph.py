@@ -9,6 +9,7 @@ from kinship.functions.text import java_trim
 from kinship.operators import graph as G
 from kinship.operators import hubs as H
 from kinship.operators import lists as L
+from kinship.operators.skew import lookup_join
 from kinship.operators.topk import top_k
 from kinship.plans import common
 
@@ -98,7 +99,7 @@ def zip_locality(spark: SparkSession, base: str) -> DataFrame:
     e = common.edges(spark, base)
     mine = zips.withColumnRenamed("zip", "zip_u")
     theirs = zips.select(F.col("user_id").alias("friend_id"), F.col("zip").alias("zip_f"))
-    both = e.join(mine, "user_id").join(theirs, "friend_id")
+    both = lookup_join(e.join(mine, "user_id"), theirs, "friend_id")
     agg = both.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_zip"),
         F.count(F.when(F.col("zip_u") == F.col("zip_f"), 1)).alias("n_same"))
