@@ -118,3 +118,14 @@ def test_text_files_as_source(spark, tmp_path):
                         ("part-0.txt", 3, "2\t0,3,7")]
     assert ("part-1.txt", 2, "") in rows and ("part-1.txt", 3, "9\t2, 1") in rows
     assert df.select("line_id").distinct().count() == len(rows)
+
+
+def test_command_line(spark, base, tmp_path):
+    from kinship.cli import main
+
+    out = str(tmp_path / "mutual")
+    main(["mutual_friends_report", "--input", base, "--output", out, "--a", "3", "--b", "7"])
+    got = sorted(r["value"] for r in spark.read.text(out).collect())
+    assert got == sorted(["3\t2,1,0,10,25", "7\t25,1,2", "3 7\t[2, 1, 25]"])
+    with pytest.raises(Exception):
+        main(["mutual_friends_report", "--input", base, "--output", out, "--a", "3", "--b", "7"])
