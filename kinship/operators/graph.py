@@ -123,12 +123,13 @@ def triangles(links: DataFrame) -> DataFrame:
     an element of the intersection of the two oriented neighbourhoods.
     """
     deg = link_degrees(links)
-    du = deg.select(F.col("user_id"), F.col("degree").alias("du"))
     dv = deg.select(F.col("user_id").alias("friend_id"), F.col("degree").alias("dv"))
+    du = deg.select(F.col("user_id"), F.col("degree").alias("du"))
+    rank_u = F.struct(F.col("du").alias("d"), F.col("user_id").alias("id"))
+    rank_v = F.struct(F.col("dv").alias("d"), F.col("friend_id").alias("id"))
     oriented = (links.join(du, "user_id").join(dv, "friend_id")
-                .where(F.struct(F.col("du").alias("d"), F.col("user_id").alias("id"))
-                       < F.struct(F.col("dv").alias("d"), F.col("friend_id").alias("id")))
-                .select("user_id", "friend_id"))
+                .where(rank_u < rank_v).select("user_id", "friend_id"))
+    # Oriented out-lists hold at most sqrt(2m) ids each.
     out_nbrs = oriented.groupBy("user_id").agg(F.collect_list("friend_id").alias("out_u"))
     out_v = out_nbrs.select(F.col("user_id").alias("friend_id"), F.col("out_u").alias("out_v"))
     tri = (oriented.join(out_nbrs, "user_id").join(out_v, "friend_id")

@@ -2,9 +2,9 @@
 
 A celebrity id can be named by a third of all friend lists.  In a shuffle
 join on the friend id, every row for that id lands in one task.  Here the
-hot keys are found first -- ids holding at least ``1 / max_hot`` of the
-rows, so there are at most ``max_hot`` of them and the list brought to the
-driver is bounded -- and the join is split in two:
+hot keys are found first -- in one aggregation job, the ``max_hot`` most
+frequent keys that hold at least ``min_rows`` rows each, so the list
+brought to the driver is bounded -- and the join is split in two:
 
 * rows with a hot key join a broadcast of the lookup rows for those keys
   only (at most ``max_hot`` rows: the lookup side has one row per key), so
@@ -20,27 +20,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT = 1000
+# A key with fewer rows than this never dominates a task.
+MIN_ROWS = 10_000
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int = MAX_HOT) -> list:
-    """Values of ``key`` held by at least 1/max_hot of the rows (at most max_hot values)."""
-    keyed = df.select(key)
-    total = keyed.count()
-    if total == 0:
-        return []
-    limit = max(1, total // max_hot)
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    rows = counts.where(F.col("_n") >= limit).select(key).limit(max_hot).collect()
-    return [r[0] for r in rows if r[0] is not None]
+def hot_keys(df: DataFrame, key: str, max_hot: int = MAX_HOT, min_rows: int = MIN_ROWS) -> list:
+    """The at most ``max_hot`` most frequent values of ``key`` with ``min_rows`` rows or more."""
+    counts = (df.select(key).where(F.col(key).isNotNull())
+              .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    top = counts.where(F.col("_n") >= min_rows).orderBy(F.desc("_n")).limit(max_hot).collect()
+    return [r[0] for r in top]
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
-                max_hot: int = MAX_HOT) -> DataFrame:
+                max_hot: int = MAX_HOT, min_rows: int = MIN_ROWS) -> DataFrame:
     """``big.join(lookup, key, how)`` for a lookup side with one row per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    hot = hot_keys(big, key, max_hot)
+    hot = hot_keys(big, key, max_hot, min_rows)
     if not hot:
         return big.join(lookup, key, how)
     is_hot = F.col(key).isin(hot)

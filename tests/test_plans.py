@@ -48,10 +48,10 @@ def test_lookup_join_splits_hot_keys(spark):
     big = spark.createDataFrame([("1", i) for i in range(500)] + [(str(i), i) for i in range(2, 502)]
                                 + [(None, -1)], "k string, v int")
     look = spark.createDataFrame([(str(i), f"p{i}") for i in range(0, 400)], "k string, p string")
-    assert hot_keys(big, "k", max_hot=10) == ["1"]
+    assert hot_keys(big, "k", max_hot=10, min_rows=100) == ["1"]
     for how in ["inner", "left", "left_semi", "left_anti"]:
         want = sorted(map(tuple, big.join(look, "k", how).collect()), key=repr)
-        got = sorted(map(tuple, lookup_join(big, look, "k", how, max_hot=10).collect()), key=repr)
+        got = sorted(map(tuple, lookup_join(big, look, "k", how, 10, 100).collect()), key=repr)
         assert got == want, how
-    plan = lookup_join(big, look, "k", "inner", max_hot=10)._jdf.queryExecution().executedPlan().toString()
+    plan = lookup_join(big, look, "k", "inner", 10, 100)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
