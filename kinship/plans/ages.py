@@ -216,3 +216,33 @@ SELECT CASE WHEN p.birth_raw IS NULL THEN 'missing' WHEN NOT a.valid THEN 'inval
             WHEN a.birth_date > current_date THEN 'future' ELSE 'valid' END AS outcome,
        count(*) AS n_users
 FROM cp p JOIN ua a USING (user_id) GROUP BY 1""")
+
+TOP_USER_DETAILS_SQL = common.with_ctes(common.PROFILES_SQL, body=r"""
+, cpl AS (SELECT p.*, l.landed_at, l.source_file, l.line_no FROM cp p JOIN profile_lines l USING (line_id))
+, d AS (SELECT regexp_replace(user_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS key,
+               arg_max(field_1, (landed_at, source_file, line_no)) AS field_1,
+               arg_max(address, (landed_at, source_file, line_no)) AS address
+        FROM cpl GROUP BY 1)
+, t AS (SELECT line_id, regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS tl FROM score_lines)
+, f AS (SELECT line_id, CASE WHEN tl = '' THEN [''] WHEN regexp_replace(tl, '\t+$', '') = '' THEN []::VARCHAR[]
+                             ELSE string_split(regexp_replace(tl, '\t+$', ''), chr(9)) END AS f FROM t)
+, k AS (SELECT line_id, coalesce(regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS key,
+               regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s FROM f)
+, sc AS (SELECT line_id, key,
+                CASE WHEN s IN ('NaN', 'Infinity', '-Infinity') THEN CAST(s AS DOUBLE)
+                     WHEN regexp_full_match(s, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(s AS DOUBLE)
+                END AS score FROM k)
+SELECT sc.line_id, sc.key, sc.score,
+       regexp_replace(d.field_1, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS field_1,
+       regexp_replace(d.address, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS address
+FROM sc JOIN d USING (key) WHERE sc.score IS NOT NULL""")
+
+TOP_USERS_BY_FRIEND_AGE_PER_STATE_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, common.PROFILES_SQL, body=r"""
+, contrib AS (SELECT c.user_id, a.age FROM (SELECT user_id, unnest(friends) AS friend_id FROM cl) c
+              JOIN ua a ON a.user_id = c.friend_id)
+, s AS (SELECT user_id, avg(age) AS avg_age FROM contrib GROUP BY user_id)
+, st AS (SELECT user_id, regexp_replace(state, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS state FROM cp)
+, r AS (SELECT st.state, s.user_id, s.avg_age,
+               CAST(row_number() OVER (PARTITION BY st.state ORDER BY s.avg_age DESC, s.user_id DESC) AS INTEGER) AS rank
+        FROM s JOIN st USING (user_id) WHERE st.state IS NOT NULL AND st.state <> '')
+SELECT state, rank, user_id, avg_age FROM r WHERE rank <= 5""")

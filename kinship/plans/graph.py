@@ -175,3 +175,9 @@ TRIANGLE_COUNTS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body="""
           JOIN l c ON c.u = a.v AND c.v = b.v GROUP BY a.u)
 SELECT deg.u AS user_id, deg.degree, coalesce(tri.c, 0) AS triangles
 FROM deg LEFT JOIN tri USING (u)""")
+
+CLUSTERING_COEFFICIENT_SQL = TRIANGLE_COUNTS_SQL.replace(
+    "SELECT deg.u AS user_id, deg.degree, coalesce(tri.c, 0) AS triangles\nFROM deg LEFT JOIN tri USING (u)",
+    "SELECT deg.u AS user_id, deg.degree, coalesce(tri.c, 0) AS triangles,\n"
+    "       coalesce(tri.c, 0) / (deg.degree * (deg.degree - 1) / 2) AS coefficient\n"
+    "FROM deg LEFT JOIN tri USING (u) WHERE deg.degree >= 2")

@@ -166,3 +166,30 @@ FROM profile_lines WHERE line <> '' GROUP BY line HAVING count(*) > 1"""
 
 WRITE_FRIEND_LISTS_TEXT_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body="""
 SELECT user_id, user_id || chr(9) || array_to_string(friends, ',') AS line FROM cl""")
+
+READ_SCORES_SQL = r"""
+WITH t AS (
+  SELECT line_id, regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS tl FROM score_lines),
+f AS (
+  SELECT line_id, CASE WHEN tl = '' THEN ['']
+                       WHEN regexp_replace(tl, '\t+$', '') = '' THEN []::VARCHAR[]
+                       ELSE string_split(regexp_replace(tl, '\t+$', ''), chr(9)) END AS f FROM t),
+k AS (
+  SELECT line_id,
+         coalesce(regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS key,
+         regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s FROM f)
+SELECT line_id, key,
+       CASE WHEN s IN ('NaN', 'Infinity', '-Infinity') THEN CAST(s AS DOUBLE)
+            WHEN regexp_full_match(s, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(s AS DOUBLE)
+       END AS score
+FROM k"""
+
+FRIEND_LIST_DIFFS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body="""
+, w AS (SELECT user_id, line_id, friends,
+               lag(line_id) OVER (PARTITION BY user_id ORDER BY landed_at, source_file, line_no) AS prev_line_id,
+               lag(friends) OVER (PARTITION BY user_id ORDER BY landed_at, source_file, line_no) AS prev
+        FROM fl WHERE n_fields = 2)
+SELECT user_id, line_id, prev_line_id,
+       list_sort(list_distinct(list_filter(friends, lambda x: NOT list_contains(prev, x)))) AS added,
+       list_sort(list_distinct(list_filter(prev, lambda x: NOT list_contains(friends, x)))) AS removed
+FROM w WHERE prev_line_id IS NOT NULL""")

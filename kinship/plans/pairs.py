@@ -100,3 +100,27 @@ PAIR_FRIEND_ZIPS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, common.PROFILES
 , el AS (SELECT user_a, user_b, CAST(generate_subscripts(c, 1) - 1 AS INTEGER) AS pos, unnest(c) AS friend_id
          FROM (SELECT user_a, user_b, list_concat(fa, fb) AS c FROM pl2))
 SELECT el.user_a, el.user_b, el.pos, el.friend_id, cp.zip FROM el JOIN cp ON cp.user_id = el.friend_id""")
+
+CHANGED_NEIGHBOURS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body=_PAIRS + """
+, c AS (SELECT user_a, user_b, list_concat(fa, fb) AS c FROM pl2)
+SELECT user_a, user_b, list_filter(c, lambda x, i: i > 1 AND x <> c[i - 1]) AS kept FROM c""")
+
+PAIR_MUTUAL_FRIEND_ZIPS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, common.PROFILES_SQL, body=_PAIRS + """
+, m AS (SELECT user_a, user_b, list_filter(fa, lambda x: list_contains(fb, x)) AS m FROM pl2)
+, el AS (SELECT user_a, user_b, CAST(generate_subscripts(m, 1) - 1 AS INTEGER) AS pos, unnest(m) AS friend_id FROM m)
+SELECT el.user_a, el.user_b, el.pos, el.friend_id, cp.zip FROM el JOIN cp ON cp.user_id = el.friend_id""")
+
+MUTUAL_FRIENDS_REPORT_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body="""
+, two AS (SELECT user_id, friends FROM cl WHERE user_id IN ('3', '25') AND len(friends) > 0)
+, a AS (SELECT friends FROM two WHERE user_id = '3')
+, b AS (SELECT friends FROM two WHERE user_id = '25')
+SELECT user_id AS key, array_to_string(friends, ',') AS value FROM two
+UNION ALL
+SELECT '3 25' AS key,
+       '[' || array_to_string(list_filter(a.friends, lambda x: list_contains(b.friends, x)), ', ') || ']'
+FROM a, b""")
+
+PAIR_COMBINED_FRIENDS_REPORT_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body="""
+, a AS (SELECT friends FROM cl WHERE user_id = '3' AND len(friends) > 0)
+, b AS (SELECT friends FROM cl WHERE user_id = '25' AND len(friends) > 0)
+SELECT '3 25' AS key, '[' || array_to_string(list_concat(a.friends, b.friends), ', ') || ']' AS value FROM a, b""")

@@ -14,6 +14,15 @@ TABLES = ["friend_lists", "profile_lines", "pair_requests", "score_lines", "frie
 CASES = [
     (lines.read_friend_lists, lines.READ_FRIEND_LISTS_SQL),
     (lines.read_profiles, lines.READ_PROFILES_SQL),
+    (lines.read_scores, lines.READ_SCORES_SQL),
+    (lines.friend_list_diffs, lines.FRIEND_LIST_DIFFS_SQL),
+    (ages.top_user_details, ages.TOP_USER_DETAILS_SQL),
+    (ages.top_users_by_friend_age_per_state, ages.TOP_USERS_BY_FRIEND_AGE_PER_STATE_SQL),
+    (pairs.changed_neighbours, pairs.CHANGED_NEIGHBOURS_SQL),
+    (pairs.pair_mutual_friend_zips, pairs.PAIR_MUTUAL_FRIEND_ZIPS_SQL),
+    (pairs.mutual_friends_report, pairs.MUTUAL_FRIENDS_REPORT_SQL),
+    (pairs.pair_combined_friends_report, pairs.PAIR_COMBINED_FRIENDS_REPORT_SQL),
+    (graph.clustering_coefficient, graph.CLUSTERING_COEFFICIENT_SQL),
     (lines.current_friend_lists, lines.CURRENT_FRIEND_LISTS_SQL),
     (lines.current_profiles, lines.CURRENT_PROFILES_SQL),
     (lines.validate_friend_lines, lines.VALIDATE_FRIEND_LINES_SQL),
