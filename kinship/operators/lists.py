@@ -59,3 +59,48 @@ def friend_positions(lists: DataFrame) -> DataFrame:
     """One row per element of every list: user_id, pos (0-based), friend_id."""
     return lists.select("user_id", F.posexplode("friends").alias("pos", "friend_id")).select(
         "user_id", F.col("pos").cast("int").alias("pos"), "friend_id")
+
+
+def with_friend_list(adjacency: DataFrame) -> DataFrame:
+    """Parsed lines that carry a list field (more than one TAB field)."""
+    return adjacency.where(F.col("n_fields") > 1)
+
+
+def well_formed(adjacency: DataFrame) -> DataFrame:
+    """Parsed lines with exactly two TAB fields."""
+    return adjacency.where(F.col("n_fields") == 2)
+
+
+def lists_of(lists: DataFrame, ids) -> DataFrame:
+    """Lists of the given users (exact, untrimmed ids): a list of ids or a
+    DataFrame with a ``user_id`` column (semi-join, so any number of ids)."""
+    if isinstance(ids, DataFrame):
+        return lists.join(ids.select("user_id").distinct(), "user_id", "left_semi")
+    return lists.where(F.col("user_id").isin(list(ids)))
+
+
+def distinct_users(df: DataFrame) -> DataFrame:
+    """One row per distinct user_id with the marker 1."""
+    return df.select("user_id").distinct().select("user_id", F.lit(1).alias("marker"))
+
+
+def user_zips(profiles: DataFrame) -> DataFrame:
+    """user_id, zip as the profile holds them (untrimmed)."""
+    return profiles.select("user_id", "zip")
+
+
+def user_details(profiles: DataFrame, *columns: str) -> DataFrame:
+    """user_id and the given detail columns, all trimmed like ``String.trim``."""
+    from kinship.functions.text import java_trim
+
+    return profiles.select(java_trim("user_id").alias("user_id"),
+                           *[java_trim(c).alias(c) for c in columns])
+
+
+def tagged_union(sources: dict[str, DataFrame]) -> DataFrame:
+    """UNION ALL of same-shaped inputs with a ``source`` column naming each origin."""
+    tagged = [df.withColumn("source", F.lit(tag)) for tag, df in sources.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out

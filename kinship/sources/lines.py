@@ -108,22 +108,25 @@ def read_friend_lists(lines: DataFrame) -> DataFrame:
     return parse_friend_lines(lines)
 
 
-def _profile_fields(fields: Column) -> list[Column]:
-    return [F.get(fields, pos).alias(name) for name, pos in PROFILE_POSITIONS.items()]
+def _profile_fields(fields: Column, positions: dict[str, int]) -> list[Column]:
+    return [F.get(fields, pos).alias(name) for name, pos in positions.items()]
 
 
-def parse_profile_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Split profile lines on commas and pick the used positions, untrimmed.
+def parse_profile_lines(lines: DataFrame, keep: list[str] | None = None,
+                        positions: dict[str, int] | None = None) -> DataFrame:
+    """Split profile lines on commas and pick fields by position, untrimmed.
 
-    Missing positions are null; an empty line gives user_id '' and nulls.
-    A comma inside an address shifts later fields; values are kept as they
-    land.  ``n_fields`` counts fields after dropping trailing empty ones.
+    ``positions`` maps output column names to 0-based field positions
+    (default ``PROFILE_POSITIONS``).  Missing positions are null; an empty
+    line gives user_id '' and nulls.  A comma inside an address shifts later
+    fields; values are kept as they land.  ``n_fields`` counts fields after
+    dropping trailing empty ones.
     """
     parsed = lines.select(*(keep or []), "line_id", java_split("line", ",").alias("_fields"))
     return parsed.select(
         *(keep or []),
         "line_id",
-        *_profile_fields(F.col("_fields")),
+        *_profile_fields(F.col("_fields"), positions or PROFILE_POSITIONS),
         F.size("_fields").cast("int").alias("n_fields"),
     )
 
