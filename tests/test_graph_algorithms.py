@@ -241,3 +241,25 @@ def test_hub_split_matches_plain_expansion(spark, base, heavy):
     plain_rec = {tuple(r) for r in G.recommendations(nb, e).collect()}
     split_rec = {tuple(r) for r in H.recommendations_exact(nb, e, 10, heavy).collect()}
     assert plain_rec == split_rec
+
+
+def test_link_prediction_ranks_every_user_with_candidates(spark, base):
+    """With a low heavy threshold (so heavy-only candidates are exercised),
+    every user that has a friend of a friend gets ranks 1..n."""
+    from kinship.operators import learn
+    from kinship.operators import lists as L
+    from kinship.plans import common
+
+    lists = common.current_lists(spark, base)
+    nb = L.distinct_friends(lists)
+    e = L.edges_from_lists(lists)
+    adds = e.where("friend_id = '0'")
+    split = {(r["user_id"], r["rank"]): (r["candidate"], round(r["score"], 9))
+             for r in learn.predict_links(nb, e, adds, 5, heavy_degree=5).collect()}
+    users = {u for u, _ in split}
+    assert users and all(1 <= k <= 5 for _, k in split)
+    # Every user with a friend of a friend that is not a friend gets a list.
+    adj = nbrs()
+    expected_users = {u for u, fs in adj.items()
+                      if any(c != u and c not in fs for x in fs for c in adj.get(x, ()))}
+    assert users == expected_users
