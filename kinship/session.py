@@ -2,8 +2,10 @@
 
 Jobs that must cut lineage or keep state (iterative graph algorithms,
 streaming checkpoints, keyed tables) write below the folder the cluster names
-in ``spark.checkpoint.dir``.  A session that has none (a laptop, a unit test)
-gets a fresh folder under the system temp directory, set once per session.
+in ``spark.checkpoint.dir``.  A local session that has none (a laptop, a unit
+test) gets a fresh folder under the system temp directory, set once per
+session; on a cluster a missing setting is an error, because a folder local
+to one machine would not survive the loss of that machine.
 """
 
 from __future__ import annotations
@@ -52,6 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS "
+                               "or object storage) before running iterative or streaming jobs")
         configured = tempfile.mkdtemp(prefix="kinship-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
