@@ -155,31 +155,57 @@ def pair_states(spark: SparkSession, source: str, state_dir: str | None = None)
     return cur.where("exists")
 
 
+def _hour_counts(facts: DataFrame) -> DataFrame:
+    per_user = facts.groupBy("day", "window_start", "action", "user_id").agg(
+        F.count_distinct("event_id").alias("n"))
+    return per_user.groupBy("day", "window_start", "action").agg(
+        F.sum("n").cast("long").alias("n_events"), F.count(F.lit(1)).alias("n_users"))
+
+
 def hourly_changes_incremental(spark: SparkSession, source: str,
                                state_dir: str | None = None) -> DataFrame:
     """Hourly add/remove counts that accept late events into their own hour.
 
-    Each micro-batch appends its valid (hour, action, user, event) rows,
-    reduced within the batch; the counts are distinct counts over the log,
-    so a late event re-opens its hour and a redelivered copy counts once.
+    Each micro-batch writes its valid (hour, action, user, event) rows into
+    a fact table partitioned by UTC day and batch (a replayed batch replaces
+    its own partitions).  It then recounts only the days it touched -- the
+    read is pruned to those day partitions -- and overwrites those days in
+    the counts table, so a late event re-opens its hour and a redelivered
+    copy counts once.  The days of one batch are few (events are at most
+    days late), so the list of touched days is small.
     """
     checkpoint, table = _dirs(spark, "hourly_changes", state_dir)
+    facts_path, counts_path = table + "_facts", table
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         v = (batch.withColumn("action", E.normalised_action("action"))
              .where(F.col("action").isNotNull())
-             .select(E.hour_start("event_time").alias("window_start"), "action",
+             .select(E.utc_day("event_time").alias("day"),
+                     E.hour_start("event_time").alias("window_start"), "action",
                      "user_id", "event_id")
-             .dropDuplicates(["event_id"]))
-        changelog.write_batch(v, table, batch_id)
+             .dropDuplicates(["event_id"])
+             .withColumn("batch", F.lit(batch_id)))
+        # One writer per day keeps the file count per partition small.
+        (v.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch").parquet(facts_path))
+        days = [r["day"] for r in v.select("day").distinct().collect()]
+        if not days:
+            return
+        facts = (spark.read.schema(HOUR_LOG_SCHEMA + ", day date, batch bigint").parquet(facts_path)
+                 .where(F.col("day").isin(days)))
+        (_hour_counts(facts).repartition("day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(counts_path))
 
     ev = table_stream(spark, source, EVENT_SCHEMA)
     _run(ev.writeStream.foreachBatch(apply), checkpoint)
-    log = changelog.read_log(spark, table, HOUR_LOG_SCHEMA)
-    per_user = log.groupBy("window_start", "action", "user_id").agg(
-        F.count_distinct("event_id").alias("n"))
-    return per_user.groupBy("window_start", "action").agg(
-        F.sum("n").cast("long").alias("n_events"), F.count(F.lit(1)).alias("n_users"))
+    schema = "window_start timestamp, action string, n_events bigint, n_users bigint, day date"
+    try:
+        counts = spark.read.schema(schema).parquet(counts_path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        counts = spark.createDataFrame([], schema)
+    return counts.select("window_start", "action", "n_events", "n_users")
 
 
 # Jobs over a folder of raw tables (one Parquet file per table).
