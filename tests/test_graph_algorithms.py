@@ -263,3 +263,31 @@ def test_link_prediction_ranks_every_user_with_candidates(spark, base):
     expected_users = {u for u, fs in adj.items()
                       if any(c != u and c not in fs for x in fs for c in adj.get(x, ()))}
     assert users == expected_users
+
+
+def test_hop_distance_many_pairs(spark):
+    import random as rnd_mod
+
+    from kinship.operators.iterative import hop_distances
+
+    adj = nbrs()
+    ids = sorted({x for u, fs in adj.items() for x in fs} | set(adj)) + ["nobody"]
+    r = rnd_mod.Random(3)
+    pairs = [(r.choice(ids), r.choice(ids)) for _ in range(200)]
+
+    def bfs(a, b):
+        if a == b:
+            return 0
+        dist, q = {a: 0}, deque([a])
+        while q:
+            x = q.popleft()
+            for y in adj.get(x, ()):
+                if y not in dist:
+                    dist[y] = dist[x] + 1
+                    q.append(y)
+        return dist.get(b)
+
+    e = spark.createDataFrame(sorted(edges()), "user_id string, friend_id string")
+    p = spark.createDataFrame(pairs, "user_a string, user_b string")
+    got = {(row["user_a"], row["user_b"]): row["hops"] for row in hop_distances(e, p).collect()}
+    assert got == {pair: bfs(*pair) for pair in set(pairs)}
