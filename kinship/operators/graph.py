@@ -69,7 +69,7 @@ def mutual_counts(nbrs: DataFrame) -> DataFrame:
     """user_id, friend_id, n_mutual for every edge: |N(u) & N(f)|."""
     per_edge = nbrs.select("user_id", "nbrs", F.explode("nbrs").alias("friend_id"))
     other = nbrs.select(F.col("user_id").alias("friend_id"), F.col("nbrs").alias("nbrs_f"))
-    joined = lookup_join(per_edge, other, "friend_id", "left")
+    joined = lookup_join(per_edge, other, "friend_id", "left", weight=F.size("nbrs_f"))
     n = F.coalesce(F.size(F.array_intersect("nbrs", "nbrs_f")), F.lit(0))
     return joined.select("user_id", "friend_id", n.cast("long").alias("n_mutual"))
 

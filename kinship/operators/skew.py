@@ -16,7 +16,7 @@ The result is the same as a plain join; only the physical plan differs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT = 1000
@@ -33,12 +33,27 @@ def hot_keys(df: DataFrame, key: str, max_hot: int = MAX_HOT, min_rows: int = MI
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
-                max_hot: int = MAX_HOT, min_rows: int = MIN_ROWS) -> DataFrame:
+                max_hot: int = MAX_HOT, min_rows: int = MIN_ROWS,
+                weight: Column | None = None, max_weight: int = 20_000_000) -> DataFrame:
     """``big.join(lookup, key, how)`` for a lookup side with one row per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  When
+    lookup rows vary in size (arrays), ``weight`` measures a row (e.g. its
+    array length) and the broadcast keeps hot keys, most frequent first,
+    only while their total weight stays within ``max_weight``; the rest
+    take the shuffle path.
     """
     hot = hot_keys(big, key, max_hot, min_rows)
+    if hot and weight is not None:
+        sizes = {r[0]: r[1] or 0 for r in lookup.where(F.col(key).isin(hot))
+                 .select(key, weight.alias("_w")).collect()}
+        kept, total = [], 0
+        for k in hot:
+            total += sizes.get(k, 0)
+            if total > max_weight:
+                break
+            kept.append(k)
+        hot = kept
     if not hot:
         return big.join(lookup, key, how)
     is_hot = F.col(key).isin(hot)

@@ -4,6 +4,7 @@ bounded sort, and only the needed columns read from Parquet."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinship.plans import ages, events, graph, lines, pairs
 
@@ -55,3 +56,7 @@ def test_lookup_join_splits_hot_keys(spark):
         assert got == want, how
     plan = lookup_join(big, look, "k", "inner", 10, 100)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+    # A weight budget too small for the hot key keeps the plain join, same rows.
+    capped = lookup_join(big, look, "k", "inner", 10, 100, weight=F.length("p"), max_weight=1)
+    assert sorted(map(tuple, capped.collect()), key=repr) == sorted(
+        map(tuple, big.join(look, "k").collect()), key=repr)
