@@ -132,29 +132,71 @@ def load_profiles(spark: SparkSession, source: str, state_dir: str | None = None
                              DELIVERY_ORDER)
 
 
+FOLLOWER_BUCKETS = 64
+
+
 def pair_states(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
     """Keep the latest valid event per directed pair; returns existing friendships.
 
     Each micro-batch reduces its events to one latest row per pair (map-side
     partial aggregation, so a popular friend id does not pile up in one
-    task) and appends that to the pair log; the current state is the latest
-    row per pair by (event_time, event_id), so a late event older than the
-    pair's latest changes nothing.
+    task) and writes them to a pair log partitioned by a hash bucket of the
+    friend id and by batch (a replayed batch replaces its own partitions).
+    The current state is the latest row per pair by (event_time, event_id),
+    so a late event older than the pair's latest changes nothing.
+
+    The same batch then recounts followers for the buckets it touched --
+    reading only those bucket partitions of the log -- and overwrites them
+    in a counts table next to the log (``<table>_counts``).  Friend ids the
+    batch touched get a row even when their count drops to 0, so the
+    overwrite replaces stale counts.
     """
     checkpoint, table = _dirs(spark, "pair_states", state_dir)
+    counts_path = table + "_counts"
+    bucket = F.pmod(F.xxhash64("friend_id"), F.lit(FOLLOWER_BUCKETS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        s = E.pair_state_all(batch).select(
-            "user_id", "friend_id", "exists", "since", "last_time", "last_id")
-        changelog.write_batch(s, table, batch_id)
+        s = (E.pair_state_all(batch)
+             .select("user_id", "friend_id", "exists", "since", "last_time", "last_id")
+             .withColumn("bucket", bucket).withColumn("batch", F.lit(batch_id)))
+        (s.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch").parquet(table))
+        buckets = [r["bucket"] for r in s.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        log = (spark.read.schema(PAIR_LOG_SCHEMA + ", bucket int, batch bigint").parquet(table)
+               .where(F.col("bucket").isin(buckets)))
+        cur = latest_per_key(log, ["user_id", "friend_id"], ["exists", "bucket"],
+                             ["last_time", "last_id"])
+        live = cur.where("exists").groupBy("bucket", "friend_id").agg(
+            F.count(F.lit(1)).alias("n_followers"))
+        touched = s.select("bucket", "friend_id").distinct()
+        out = (touched.join(live, ["bucket", "friend_id"], "full_outer")
+               .select("friend_id", F.coalesce("n_followers", F.lit(0)).cast("long")
+                       .alias("n_followers"), "bucket"))
+        (out.repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(counts_path))
 
     ev = table_stream(spark, source, EVENT_SCHEMA)
     _run(ev.writeStream.foreachBatch(apply), checkpoint)
-    cur = changelog.current(spark, table, PAIR_LOG_SCHEMA, ["user_id", "friend_id"],
-                            ["exists", "since"], ["last_time", "last_id"])
+    try:
+        log = spark.read.schema(PAIR_LOG_SCHEMA + ", bucket int, batch bigint").parquet(table)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        log = spark.createDataFrame([], PAIR_LOG_SCHEMA)
+    cur = latest_per_key(log, ["user_id", "friend_id"], ["exists", "since"],
+                         ["last_time", "last_id"])
     return cur.where("exists")
 
 
+def follower_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """friend_id, n_followers as the pair-state job last wrote them."""
+    path = os.path.join(state_dir, "table_counts")
+    return (spark.read.schema("friend_id string, n_followers bigint, bucket int").parquet(path)
+            .where(F.col("n_followers") > 0).select("friend_id", "n_followers"))
+
+
 def _hour_counts(facts: DataFrame) -> DataFrame:
     per_user = facts.groupBy("day", "window_start", "action", "user_id").agg(
         F.count_distinct("event_id").alias("n"))
@@ -220,8 +262,10 @@ def dedup_friend_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def follower_counts_stream(spark: SparkSession, base: str) -> DataFrame:
-    """friend_id, n_followers from the change feed read as a stream."""
-    return E.follower_counts(pair_states(spark, _table(base, "friend_events")))
+    """friend_id, n_followers kept up to date from the change feed read as a stream."""
+    state_dir = work_dir(spark, "follower_counts")
+    pair_states(spark, _table(base, "friend_events"), state_dir)
+    return follower_counts_table(spark, state_dir)
 
 
 def hourly_friendship_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -65,9 +65,12 @@ def test_dedup_and_follower_counts(spark, tmp_path):
     uniq = jobs.dedup_events(spark, landing, str(tmp_path / "d"))
     assert sorted(r["event_id"] for r in uniq.collect()) == [1, 2, 3, 4, 5, 6]
     from kinship.operators.events import follower_counts
+    state = str(tmp_path / "p")
     counts = {r["friend_id"]: r["n_followers"]
-              for r in follower_counts(jobs.pair_states(spark, landing, str(tmp_path / "p"))).collect()}
+              for r in follower_counts(jobs.pair_states(spark, landing, state)).collect()}
     assert counts == {"x": 1, "y": 1}
+    kept = {r["friend_id"]: r["n_followers"] for r in jobs.follower_counts_table(spark, state).collect()}
+    assert kept == counts
     hours = {(r["window_start"].replace(tzinfo=None), r["action"]): (r["n_events"], r["n_users"])
              for r in jobs.hourly_changes_incremental(spark, landing, str(tmp_path / "h")).collect()}
     assert hours == {(T0, "add"): (3, 2), (T0, "remove"): (1, 1),
