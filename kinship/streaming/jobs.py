@@ -193,8 +193,14 @@ def pair_states(spark: SparkSession, source: str, state_dir: str | None = None)
 def follower_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """friend_id, n_followers as the pair-state job last wrote them."""
     path = os.path.join(state_dir, "table_counts")
-    return (spark.read.schema("friend_id string, n_followers bigint, bucket int").parquet(path)
-            .where(F.col("n_followers") > 0).select("friend_id", "n_followers"))
+    schema = "friend_id string, n_followers bigint, bucket int"
+    try:
+        counts = spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        counts = spark.createDataFrame([], schema)
+    return counts.where(F.col("n_followers") > 0).select("friend_id", "n_followers")
 
 
 def _hour_counts(facts: DataFrame) -> DataFrame:
