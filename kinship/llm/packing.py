@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame
 from kinship.llm.token_counts import encode_text
 from kinship.llm.vocabulary import token_bytes
 
-SENTENCE_CUT, WORD_CUT = 4, 24  # cost of a cut inside a document, in tokens of padding
-WORD_STEP = 64                  # a sentence longer than this may be cut every so many tokens
-BLOCK_TOKENS = 1 << 20          # documents are packed in blocks of about this size
+SENTENCE_CUT, ANY_CUT = 2, 8  # cost of a cut inside a document, in tokens of padding
+GRID = 64                     # cuts elsewhere are possible every so many tokens; it divides full sequences
+BLOCK_TOKENS = 1 << 20        # documents are packed in blocks of about this size
 
 
 def choose_cuts(positions: np.ndarray, penalties: np.ndarray, size: int) -> list[int]:
@@ -59,17 +59,12 @@ def choose_cuts(positions: np.ndarray, penalties: np.ndarray, size: int) -> list
 
 
 def _possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and penalties: document ends, sentence ends, and steps inside long sentences."""
+    """Positions and penalties: document ends, sentence ends and every GRID tokens."""
     sentences = np.flatnonzero(ends_sentence[ids]) + 1
-    marks = np.union1d(np.union1d(sentences, doc_ends), [0, len(ids)])
-    gaps = np.diff(marks)
-    steps = (gaps - 1) // WORD_STEP
-    nth = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps) + 1
-    positions = np.union1d(marks, np.repeat(marks[:-1], steps) + nth * WORD_STEP)
-    penalties = np.full(len(positions), WORD_CUT)
+    positions = np.union1d(np.concatenate((sentences, doc_ends)), np.append(np.arange(0, len(ids), GRID), len(ids)))
+    penalties = np.full(len(positions), ANY_CUT)
     penalties[np.searchsorted(positions, sentences)] = SENTENCE_CUT
     penalties[np.searchsorted(positions, doc_ends)] = 0
-    penalties[-1] = 0
     return positions, penalties
 
 
