@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.llm import exact_copies, packing, token_counts, word_encoding
+from kinship.llm import exact_copies, host_rules, packing, page_text, token_counts, word_encoding
 from kinship.llm.vocabulary import tokenizer_file
 
 
@@ -36,3 +36,13 @@ def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     decoded = word_encoding.decode_documents(word_encoding.encode_documents(_documents(spark, folder), path), path)
     return decoded.select("doc_id", F.expr("cast(length(ids) / 4 as long)").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept."""
+    return host_rules.document_verdicts(_documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(spark.read.parquet(os.path.join(folder, "pages.parquet")))
