@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.llm import exact_copies, host_rules, packing, page_text, token_counts, word_encoding
+from kinship.llm import exact_copies, host_rules, near_copies, packing, page_text, token_counts, word_encoding
 from kinship.llm.vocabulary import tokenizer_file
 
 
@@ -46,3 +46,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_text(spark.read.parquet(os.path.join(folder, "pages.parquet")))
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are nearly the same text."""
+    return near_copies.near_copies(_documents(spark, folder))
