@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kinship.operators.iterative import connected_components
 from kinship.session import checkpoint_root
 
 WORDS = 5
@@ -177,6 +176,31 @@ def _first_grams(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(text_col).mapInArrow(run, "gram int, digest long")
 
 
+def _connected(edges: DataFrame) -> DataFrame:
+    """(digest, block) from edges (digest, least): block is the smallest digest of a connected part.
+
+    Alternates two steps until nothing changes: every node ties its larger
+    neighbours, then its smaller ones, to the smallest one it knows.  This
+    takes few rounds, whatever shape the parts have.
+    """
+    least = F.min("v").over(Window.partitionBy("u"))
+    edges = edges.select(F.greatest("digest", "least").alias("u"), F.least("digest", "least").alias("v")).checkpoint()
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        larger = (both.withColumn("m", F.least("u", least)).where("v > u")
+                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        tied = larger.withColumn("m", least)
+        edges = (tied.select("u", F.col("m").alias("v"))
+                 .unionByName(tied.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")))
+                 .distinct().checkpoint())
+        state = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))")).first()
+        if state == before:
+            ends = edges.select(F.col("v").alias("digest"), F.col("v").alias("block")).distinct()
+            return edges.select(F.col("u").alias("digest"), F.col("v").alias("block")).unionByName(ends)
+        before = state
+
+
 def _blocks(docs: DataFrame, classes: DataFrame, text_col: str) -> DataFrame:
     """(digest, block) of every class that can have a link."""
     ordered = Window.partitionBy("gram").orderBy("digest")
@@ -192,9 +216,7 @@ def _blocks(docs: DataFrame, classes: DataFrame, text_col: str) -> DataFrame:
                      .alias("g")).select("digest", "g.gram"))
     edges = (grams.withColumn("least", F.min("digest").over(same_gram)).where("least != digest")
              .select("digest", "least").distinct())
-    both = edges.select(F.col("digest").alias("user_id"), F.col("least").alias("friend_id"))
-    both = both.unionByName(both.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id")))
-    return connected_components(both).select(F.col("user_id").alias("digest"), F.col("component").alias("block"))
+    return _connected(edges)
 
 
 def _join_blocks(rows: DataFrame) -> DataFrame:
