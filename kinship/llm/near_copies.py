@@ -119,24 +119,29 @@ def components(sets: list[np.ndarray]) -> list[int]:
     rank = np.empty(len(grams), np.int64)
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(grams))
     ranked = np.split(rank[inverse], np.cumsum([len(s) for s in sets])[:-1])
-    found: list[tuple[PrefixTree, list[int]]] = []
+    trees, parent, least = {}, list(range(len(sets))), list(range(len(sets)))
+    places: dict[int, set[int]] = {}  # components by the rare grams of their sets
+
+    def component(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
     for i, ranks in enumerate(ranked):
         ranks = tuple(np.sort(ranks).tolist())
-        joined = [c for c in found if c[0].has_link(ranks)]
-        tree, members = max(joined, key=lambda c: len(c[1]), default=(PrefixTree(), []))
-        for other, others in joined:
-            if other is not tree:
-                members.extend(others)
-                for grams_of in other.sets:
-                    tree.add(grams_of)
+        rare = ranks[-(len(ranks) - -(-4 * len(ranks) // 5) + 1):]  # linked sets share one of these
+        close = {component(c) for gram in rare for c in places.get(gram, ())}
+        joined = [c for c in close if trees[c].has_link(ranks)]
+        root = max(joined, key=lambda c: len(trees[c].sets), default=i)
+        tree = trees.setdefault(root, PrefixTree())
+        for other in {*joined, i} - {root}:
+            parent[other], least[root] = root, min(least[root], least[other])
+            for grams_of in trees.pop(other).sets if other in trees else ():
+                tree.add(grams_of)
         tree.add(ranks)
-        members.append(i)
-        found = [c for c in found if not any(c is j for j in joined)] + [(tree, members)]
-    first = [0] * len(sets)
-    for _, members in found:
-        for i in members:
-            first[i] = min(members)
-    return first
+        for gram in rare:
+            places.setdefault(gram, set()).add(root)
+    return [least[component(i)] for i in range(len(sets))]
 
 
 def _digest(grams: np.ndarray) -> int:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.llm import exact_copies, host_rules, near_copies, packing, page_text, token_counts, word_encoding
+from kinship.llm import exact_copies, host_rules, near_copies, packing, page_text, recurrent_model, token_counts, word_encoding
 from kinship.llm.vocabulary import tokenizer_file
 
 
@@ -51,3 +51,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are nearly the same text."""
     return near_copies.near_copies(_documents(spark, folder))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, by a model that has not seen a tenth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return recurrent_model.score_documents(_documents(spark, folder), held_out)
