@@ -46,8 +46,10 @@ def table_stream(spark: SparkSession, table_path: str, schema: str,
     such as ``batch=07/part-00000``; ``table_path`` may name a folder or a
     file pattern inside one (``<folder>/<name>.parquet``)."""
     folder, pattern = table_path, None
-    if not os.path.isdir(table_path) and "://" not in table_path:
-        folder, pattern = os.path.dirname(table_path), os.path.basename(table_path)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not (files.exists(path) and files.getFileStatus(path).isDirectory()):
+        folder, pattern = path.getParent().toString(), path.getName()
     reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
               .option("recursiveFileLookup", "true"))
     if pattern:
@@ -68,15 +70,13 @@ def _run(writer, checkpoint: str, once: bool = True) -> None:
         query.awaitTermination()
 
 
-def dedup_events(spark: SparkSession, source: str, state_dir: str | None = None,
-                 max_delay: str = "7 days") -> DataFrame:
-    """Append every event once; copies (same event_id) are dropped even when
-    they arrive much later.  Rows arrive in received_at order, so a watermark
-    on received_at bounds the de-duplication state: a copy that arrives after
-    the watermark passes its (identical) received_at is discarded as late."""
+def dedup_events(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
+    """Append every event once; copies (same event_id) are dropped however
+    late they arrive.  Files may land in any order, so no event is ever too
+    late: the ids already seen all stay in the streaming state store."""
     checkpoint, table = _dirs(spark, "dedup_events", state_dir)
     ev = table_stream(spark, source, EVENT_SCHEMA)
-    unique = ev.withWatermark("received_at", max_delay).dropDuplicatesWithinWatermark(["event_id"])
+    unique = ev.dropDuplicates(["event_id"])
     _run(unique.writeStream.format("parquet").option("path", table).outputMode("append"),
          checkpoint)
     return spark.read.schema(EVENT_SCHEMA).parquet(table)

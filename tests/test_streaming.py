@@ -86,3 +86,13 @@ def test_users_with_friends_stream(spark, tmp_path):
     land(spark, landing, "f2", [(3, "w2", 1, T0, "1\t5"), (4, "w2", 2, T0, "2\t1")], LINE_SCHEMA)
     rows = jobs.users_with_friends_incremental(spark, landing, state).collect()
     assert sorted((r["user_id"], r["marker"]) for r in rows) == [("1", 1), ("2", 1), ("3", 1)]
+
+
+def test_events_landing_out_of_order_are_all_kept(spark, tmp_folder):
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    for n, (first, days) in enumerate([(1, (30, 31)), (3, (40,)), (4, (5, 6))]):
+        rows = [(first + k, "a", "b", "add", day(d), day(d), "web") for k, d in enumerate(days)]
+        spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(f"{tmp_folder}/events/batch={n}")
+    for prefix in ("", "file:"):
+        events = jobs.dedup_events(spark, f"{prefix}{tmp_folder}/events")
+        assert sorted(r.event_id for r in events.collect()) == [1, 2, 3, 4, 5]
