@@ -35,6 +35,7 @@ CLASS_SIZE, WORD_CLASSES, ENDING_CLASSES = 64, 24, 64
 STATE, LANES, WINDOW = 16, 512, 16
 ROUNDS, RATE = 3, 0.1
 CHUNK_TOKENS = 1 << 22
+CACHED = 1_024  # words whose class probabilities are worked out at once: they fit a processor's cache
 SMOOTHING = 0.1
 
 
@@ -84,38 +85,47 @@ def initial_weights(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
                       "word_bias": np.log(counts[:full]).reshape(WORD_CLASSES, -1).astype(np.float32)}
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    np.minimum(logits, 60, out=logits)  # keeps exp() finite; usual values are far below
-    np.exp(logits, out=logits)
-    logits /= logits.sum(1, keepdims=True)
-    return logits
+def _layer(states: np.ndarray, matrix: np.ndarray, bias: np.ndarray, target: np.ndarray, grads: tuple | None):
+    """Softmax over one set of choices: natural log of each target's probability, and the gradients of the states.
+
+    States lie within -1 and 1, which bounds the logits; a softmax does not
+    change when all of them are shifted, so large ones can't overflow.
+    """
+    rows, ones = np.arange(len(target)), np.ones(len(bias), np.float32)
+    p = states @ matrix
+    p += bias - max(np.float32(0), (np.abs(matrix).sum(0) + bias).max() - np.float32(60))
+    np.exp(p, out=p)
+    total = p @ ones + np.float32(1e-30)
+    logp = np.log(p[rows, target] / total + np.float32(1e-30))
+    if grads is None:
+        return logp, None
+    p *= (1 / total)[:, None]
+    p[rows, target] -= 1
+    grads[0][...] += states.T @ p
+    grads[1][...] += np.ones(len(p), np.float32) @ p
+    return logp, p @ matrix.T
 
 
 def _outputs(w: dict, states: np.ndarray, target: np.ndarray, grads: dict | None = None):
     """Natural log of each target's probability; with ``grads``, adds gradients and returns those of the states."""
-    full, rows = WORD_CLASSES * CLASS_SIZE, np.arange(len(target))
-    klass = np.where(target < full, target // CLASS_SIZE, target - full + WORD_CLASSES)
-    p = _softmax(states @ w["class"] + w["class_bias"])
-    logp, back = np.log(p[rows, klass] + 1e-30), None
-    if grads is not None:
-        p[rows, klass] -= 1
-        grads["class"] += states.T @ p
-        grads["class_bias"] += p.sum(0)
-        back = p @ w["class"].T
-    order = np.argsort(klass, kind="stable")
-    edges = np.searchsorted(klass[order], np.arange(WORD_CLASSES + 1))
-    for k in range(WORD_CLASSES):
-        at = order[edges[k]:edges[k + 1]]
-        if len(at):
-            inside, own, n = target[at] % CLASS_SIZE, states[at], np.arange(len(at))
-            p = _softmax(own @ w["word"][k] + w["word_bias"][k])
-            logp[at] += np.log(p[n, inside] + 1e-30)
-            if grads is not None:
-                p[n, inside] -= 1
-                grads["word"][k] += own.T @ p
-                grads["word_bias"][k] += p.sum(0)
-                back[at] += p @ w["word"][k].T
-    return logp, back
+    full = WORD_CLASSES * CLASS_SIZE
+    klass = np.where(target < full, target // CLASS_SIZE, target - full + WORD_CLASSES).astype(np.int16)
+    order = np.argsort(klass, kind="stable")  # 16-bit numbers sort in linear time
+    klass, states, inside = klass[order], states[order], target[order] % CLASS_SIZE
+    parts = [_layer(states[a:a + CACHED], w["class"], w["class_bias"], klass[a:a + CACHED],
+                    grads and (grads["class"], grads["class_bias"])) for a in range(0, max(1, len(klass)), CACHED)]
+    logp, back = np.concatenate([p for p, _ in parts]), np.concatenate([b for _, b in parts]) if grads else None
+    edges = np.searchsorted(klass, np.arange(WORD_CLASSES + 1)).tolist()
+    for k, (a, b) in enumerate(zip(edges, edges[1:])):
+        if a < b:
+            own, more = _layer(states[a:b], w["word"][k], w["word_bias"][k], inside[a:b],
+                               grads and (grads["word"][k], grads["word_bias"][k]))
+            logp[a:b] += own
+            if grads:
+                back[a:b] += more
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return logp[place], back[place] if grads else None
 
 
 def _step_through(w: dict, state: np.ndarray, units: np.ndarray, first: np.ndarray):
@@ -142,7 +152,7 @@ def _gradients(w: dict, kept: list, units: np.ndarray, first: np.ndarray, back:
         inputs[t, :, STATE:] = d * z * (1 - c * c)
         grads["state"] += state.T @ inputs[t]
         coming = np.where(first[t][:, None], np.float32(0), d * (1 - z) + inputs[t] @ w["state"].T)
-    flat, inputs = units.ravel(), inputs.reshape(-1, 2 * STATE)
+    flat, inputs = units.ravel().astype(np.int16), inputs.reshape(-1, 2 * STATE)
     order = np.argsort(flat, kind="stable")
     starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
     grads["input"][flat[order[starts]]] += np.add.reduceat(inputs[order], starts)
