@@ -19,6 +19,7 @@ import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -60,17 +61,22 @@ class Vocabulary:
             if count:
                 totals[_ending(word)] -= count, 1
         # units: one per softmax word, then one per class of endings
-        self.unit = {w: i if i < self.full else self.full + _ending(w) for i, (w, _) in enumerate(frequent)}
         self.number = {w: i for i, (w, _) in enumerate(frequent)}
-        self.units = np.array([self.unit[w] for w, _ in frequent], np.int32)
+        self.units = np.array([i if i < self.full else self.full + _ending(w) for i, (w, _) in enumerate(frequent)], np.int32)
         self.counts = np.array([c for _, c in frequent], float)
         self.ending_mass = totals[:, 0] + SMOOTHING * (totals[:, 1] + 1)
         self.unit_counts = np.concatenate((np.zeros(self.full), totals[:, 0])) + 0.5
         self.unit_counts[:min(self.full, len(frequent))] += self.counts[:self.full]
 
-    def units_of(self, words: list[bytes]) -> np.ndarray:
-        get, full = self.unit.get, self.full
-        return np.array([u if (u := get(w)) is not None else full + _ending(w) for w in words], np.int32)
+    def numbers_of(self, words: list[bytes]) -> np.ndarray:
+        """Places in the list of frequent words; -1 for other words."""
+        return np.fromiter(map(self.number.get, words, repeat(-1)), np.int32, len(words))
+
+    def units_of(self, words: list[bytes], numbers: np.ndarray | None = None) -> np.ndarray:
+        numbers = self.numbers_of(words) if numbers is None else numbers
+        units, rare = self.units[numbers], np.flatnonzero(numbers < 0)
+        units[rare] = [self.full + _ending(words[i]) for i in rare.tolist()]
+        return units
 
 
 def initial_weights(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
@@ -306,13 +312,13 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
 
     def run(batches):
         words = vocabulary.value
-        log_counts, get = np.log10(words.counts + SMOOTHING), words.number.get
+        log_counts = np.log10(words.counts + SMOOTHING)
         log_mass = np.log10(words.ending_mass)
 
         def prepare(document):
             """Units, what frequent words give, and how often the other words occur."""
-            own = words.units_of(document)
-            numbers = np.array([get(w, -1) for w in document])
+            numbers = words.numbers_of(document)
+            own = words.units_of(document, numbers)
             known = numbers[numbers >= 0]
             share = log_counts[known[known >= words.full]].sum() - log_mass[own[own >= words.full] - words.full].sum()
             return (own, int(np.count_nonzero(words.counts[known])), log_counts[known].sum() - len(document) * base,
