@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--k", type=int, default=20, help="number of ranked rows")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
     args = parser.parse_args(argv)
-    if args.job in ("mutual_friends_report", "pair_combined_friends_report") and not (args.a and args.b):
+    if args.job in ("mutual_friends_report", "pair_combined_friends_report") and (args.a is None or args.b is None):
         parser.error("--a and --b are required for pair reports")
     _run(args)
 

@@ -2,9 +2,8 @@
 
 The profile side is pruned to (user_id, age) before any join, so the
 shuffle that brings friends' ages to list owners moves two small columns.
-Popular friend ids make that join skewed; ``skew.lookup_join`` joins the
-few hot ids against a broadcast of their own profile rows and shuffles the
-rest, so no task receives a celebrity's whole audience.
+Popular friend ids make that join skewed; ``skew.lookup_join`` deals each
+id's rows over several tasks, so none receives a celebrity's whole audience.
 """
 
 from __future__ import annotations

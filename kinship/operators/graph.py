@@ -10,7 +10,7 @@ Scale notes:
   row per task before the shuffle.
 * Joins that bring a friend's own neighbour array to each edge are keyed by
   the friend id, which is skewed for popular ids; ``skew.lookup_join``
-  broadcasts the arrays of the few hot ids and shuffles the rest.
+  spreads the rows of each id over several tasks.
 * No job enumerates all pairs of users that share a friend.  Mutual-friend
   counts intersect two neighbour arrays per edge; triangles orient every
   link from the lower-degree end (so every oriented neighbourhood holds at
@@ -69,7 +69,7 @@ def mutual_counts(nbrs: DataFrame) -> DataFrame:
     """user_id, friend_id, n_mutual for every edge: |N(u) & N(f)|."""
     per_edge = nbrs.select("user_id", "nbrs", F.explode("nbrs").alias("friend_id"))
     other = nbrs.select(F.col("user_id").alias("friend_id"), F.col("nbrs").alias("nbrs_f"))
-    joined = lookup_join(per_edge, other, "friend_id", "left", weight=F.size("nbrs_f"))
+    joined = lookup_join(per_edge, other, "friend_id", "left")
     n = F.coalesce(F.size(F.array_intersect("nbrs", "nbrs_f")), F.lit(0))
     return joined.select("user_id", "friend_id", n.cast("long").alias("n_mutual"))
 
@@ -127,12 +127,14 @@ def triangles(links: DataFrame) -> DataFrame:
     du = deg.select(F.col("user_id"), F.col("degree").alias("du"))
     rank_u = F.struct(F.col("du").alias("d"), F.col("user_id").alias("id"))
     rank_v = F.struct(F.col("dv").alias("d"), F.col("friend_id").alias("id"))
-    oriented = (links.join(du, "user_id").join(dv, "friend_id")
+    with_du = lookup_join(links, du, "user_id", spread="friend_id")
+    oriented = (lookup_join(with_du, dv, "friend_id")
                 .where(rank_u < rank_v).select("user_id", "friend_id"))
     # Oriented out-lists hold at most sqrt(2m) ids each.
     out_nbrs = oriented.groupBy("user_id").agg(F.collect_list("friend_id").alias("out_u"))
     out_v = out_nbrs.select(F.col("user_id").alias("friend_id"), F.col("out_u").alias("out_v"))
-    tri = (oriented.join(out_nbrs, "user_id").join(out_v, "friend_id")
+    # The far end first: links to an id without an out-list end here, before they carry arrays.
+    tri = (lookup_join(oriented, out_v, "friend_id").join(out_nbrs, "user_id")
            .select("user_id", "friend_id",
                    F.explode(F.array_intersect("out_u", "out_v")).alias("third")))
     credits = (tri.select(F.explode(F.array("user_id", "friend_id", "third")).alias("user_id"))

@@ -1,62 +1,33 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A celebrity id can be named by a third of all friend lists.  In a shuffle
-join on the friend id, every row for that id lands in one task.  Here the
-hot keys are found first -- in one aggregation job, the ``max_hot`` most
-frequent keys that hold at least ``min_rows`` rows each, so the list
-brought to the driver is bounded -- and the join is split in two:
-
-* rows with a hot key join a broadcast of the lookup rows for those keys
-  only (at most ``max_hot`` rows: the lookup side has one row per key), so
-  they are joined where they already are, spread over all tasks;
-* all other rows take the ordinary shuffle join.
-
-The result is the same as a plain join; only the physical plan differs.
+A celebrity id can be named by a third of all friend lists.  In a plain
+shuffle join on the friend id, every row for that id lands in one task.
+Here each row of the large side also carries a salt from 0 to ``SALTS`` - 1,
+taken from a column that varies within a key, and the lookup side holds one
+copy of each row per salt.  A key's rows then spread over up to ``SALTS``
+tasks.
+
+The plan is the same for every key and every size: nothing is counted
+beforehand, no job runs before the caller acts and nothing is broadcast by
+force.  The salt is a hash, not a random number, so a task that runs again
+after a lost executor deals its rows out as before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT = 1000
-# A key with fewer rows than this never dominates a task.
-MIN_ROWS = 10_000
-
-
-def hot_keys(df: DataFrame, key: str, max_hot: int = MAX_HOT, min_rows: int = MIN_ROWS) -> list:
-    """The at most ``max_hot`` most frequent values of ``key`` with ``min_rows`` rows or more."""
-    counts = (df.select(key).where(F.col(key).isNotNull())
-              .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
-    top = counts.where(F.col("_n") >= min_rows).orderBy(F.desc("_n")).limit(max_hot).collect()
-    return [r[0] for r in top]
+SALTS = 16  # tasks that share a key's rows; also the copies made of each lookup row
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
-                max_hot: int = MAX_HOT, min_rows: int = MIN_ROWS,
-                weight: Column | None = None, max_weight: int = 20_000_000) -> DataFrame:
+                spread: str = "user_id") -> DataFrame:
     """``big.join(lookup, key, how)`` for a lookup side with one row per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  When
-    lookup rows vary in size (arrays), ``weight`` measures a row (e.g. its
-    array length) and the broadcast keeps hot keys, most frequent first,
-    only while their total weight stays within ``max_weight``; the rest
-    take the shuffle path.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``;
+    ``spread`` names the column of ``big`` that deals out the rows of a key.
     """
-    hot = hot_keys(big, key, max_hot, min_rows)
-    if hot and weight is not None:
-        sizes = {r[0]: r[1] or 0 for r in lookup.where(F.col(key).isin(hot))
-                 .select(key, weight.alias("_w")).collect()}
-        kept, total = [], 0
-        for k in hot:
-            total += sizes.get(k, 0)
-            if total > max_weight:
-                break
-            kept.append(k)
-        hot = kept
-    if not hot:
-        return big.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_side = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    cold_side = big.where(~is_hot | F.col(key).isNull()).join(lookup.where(~is_hot), key, how)
-    return hot_side.unionByName(cold_side)
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

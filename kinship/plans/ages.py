@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.functions.dates import as_of_date
+from kinship.functions.dates import age_on, as_of_date, lenient_birth_date
 from kinship.functions.text import java_trim
 from kinship.operators import ages as ages_op
 from kinship.operators.skew import lookup_join
@@ -32,9 +32,9 @@ def average_friend_age(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 
 def average_age_by_first_name(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """key, n_users, score: mean age per value of profile field 1."""
-    prof = common.current_profiles(spark, base).select("user_id", "field_1")
-    ages = common.profile_ages(spark, base, as_of).select("user_id", "age")
-    return ages_op.average_age_by(prof.join(ages, "user_id"), "field_1")
+    profiles = common.current_profiles(spark, base)
+    age = age_on(lenient_birth_date("birth_raw"), as_of_date(as_of))
+    return ages_op.average_age_by(profiles.select("field_1", age.alias("age")), "field_1")
 
 
 def top_first_names_by_age(spark: SparkSession, base: str, as_of=None, k: int = 20) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinship.operators import pairs as P
@@ -56,13 +56,18 @@ def _two_lists(spark: SparkSession, base: str, a: str, b: str) -> DataFrame:
 
 def mutual_friends_report(spark: SparkSession, base: str, a: str = "3", b: str = "25") -> DataFrame:
     """key, value rows: a's list, b's list and, when both exist, ``a b -> [mutual]``."""
-    two = _two_lists(spark, base, a, b)
-    own = two.select(F.col("user_id").alias("key"), F.array_join("friends", ",").alias("value"))
-    pairs = spark.createDataFrame([(a, b)], "user_a string, user_b string")
-    pair = P.pair_lists(pairs, two).select(
-        F.concat_ws(" ", "user_a", "user_b").alias("key"),
-        P.bracket_list(P.mutual_of(F.col("friends_a"), F.col("friends_b"))).alias("value"))
-    return own.unionByName(pair)
+    def list_of(user: str) -> Column:
+        return F.max(F.when(F.col("user_id") == user, F.col("friends")))
+
+    def line(key: Column, value: Column) -> Column:
+        return F.struct(key.alias("key"), value.alias("value"))
+
+    # Both lists on one row, so the lists are read once; a row whose list is missing has a null value.
+    both = _two_lists(spark, base, a, b).agg(list_of(a).alias("fa"), list_of(b).alias("fb"))
+    own = [line(F.lit(user), F.array_join(friends, ",")) for user, friends in {a: "fa", b: "fb"}.items()]
+    mutual = P.bracket_list(P.mutual_of(F.col("fa"), F.col("fb")))
+    pair = line(F.lit(f"{a} {b}"), F.when(F.col("fa").isNotNull() & F.col("fb").isNotNull(), mutual))
+    return both.select(F.inline(F.array(*own, pair))).where("value is not null")
 
 
 def pair_combined_friends_report(spark: SparkSession, base: str, a: str = "3",

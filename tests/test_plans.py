@@ -42,21 +42,38 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "client" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_lookup_join_splits_hot_keys(spark):
-    from kinship.operators.skew import hot_keys, lookup_join
+def test_lookup_join_spreads_hot_keys(spark):
+    from kinship.operators.skew import lookup_join
 
     # Made-up rows: key "1" holds half of the big side.
     big = spark.createDataFrame([("1", i) for i in range(500)] + [(str(i), i) for i in range(2, 502)]
-                                + [(None, -1)], "k string, v int")
+                                + [(None, -1), ("1", None)], "k string, user_id int")
     look = spark.createDataFrame([(str(i), f"p{i}") for i in range(0, 400)], "k string, p string")
-    assert hot_keys(big, "k", max_hot=10, min_rows=100) == ["1"]
     for how in ["inner", "left", "left_semi", "left_anti"]:
         want = sorted(map(tuple, big.join(look, "k", how).collect()), key=repr)
-        got = sorted(map(tuple, lookup_join(big, look, "k", how, 10, 100).collect()), key=repr)
+        got = sorted(map(tuple, lookup_join(big, look, "k", how).collect()), key=repr)
         assert got == want, how
-    plan = lookup_join(big, look, "k", "inner", 10, 100)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    # A weight budget too small for the hot key keeps the plain join, same rows.
-    capped = lookup_join(big, look, "k", "inner", 10, 100, weight=F.length("p"), max_weight=1)
-    assert sorted(map(tuple, capped.collect()), key=repr) == sorted(
-        map(tuple, big.join(look, "k").collect()), key=repr)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.shuffle.partitions": "32"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tasks = (lookup_join(big, look, "k").where("k = '1'").groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) >= 8 and max(r["count"] for r in tasks) < 250
+
+
+def test_hot_key_joins_run_no_job_beforehand(spark, data_dir):
+    spark.sparkContext.setJobGroup("plan only", "")
+    ages.average_friend_age(spark, os.path.join(data_dir, "sf0.001")).schema
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("plan only")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 2  # reading the schemas of the two tables
+
+
+def test_two_user_report_reads_the_lists_once(spark, data_dir):
+    text = plan_text(pairs.mutual_friends_report(spark, os.path.join(data_dir, "sf0.001")))
+    assert text.count("FileScan") == 1
