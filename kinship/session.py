@@ -26,6 +26,7 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",  # Spark removes rounds that nothing refers to
 }
 
 
@@ -54,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if sc.master.split("[")[0] != "local":  # local-cluster[...] has executors of its own
             raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS "
                                "or object storage) before running iterative or streaming jobs")
         configured = tempfile.mkdtemp(prefix="kinship-ckpt-")
