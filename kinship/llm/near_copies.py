@@ -5,17 +5,21 @@ component is everything reachable over links.  Every link counts, none is
 estimated.
 
 1. Equal sets are one class from here on, however many copies there are.
-2. Two linked sets differ in at most a fifth of each, so their first n / 10
-   common grams lie within the first 3 n / 10 grams of both, in any order
-   that all sets share (here: by hash).  Only those grams are shuffled.
-   Classes with too few grams in common with others leave.
+2. Two linked sets differ in at most a fifth of each, so their first 3 n / 10
+   common grams lie within the first n / 2 grams of both, in any order that
+   all sets share (here: by hash).  Only those grams are shuffled.  Classes
+   with too few grams in common with others leave.
 3. Of the grams that a class shares, so many of the most frequent ones can be
    ignored that one still remains for every link.  This sets aside passages
    that many documents quote.  Classes joined by the remaining grams form
    blocks, and no link leaves a block.
-4. A block's sets are stored in prefix trees, one per component found so far.
-   A search adds up overlaps on the way down, once for all sets below a node,
+4. A large block is dealt into parts, and every two parts meet in one task, so
+   a task's memory has a bound and no link is missed.  The price is that a
+   block of k parts is read k - 1 times.
+5. A task stores its sets in prefix trees, one per component found so far.  A
+   search adds up overlaps on the way down, once for all sets below a node,
    and skips a branch when what remains of both sets can't suffice.
+6. What the tasks have found is joined into components.
 """
 
 from __future__ import annotations
@@ -30,9 +34,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from kinship.operators.skew import lookup_join
 from kinship.session import checkpoint_root
 
 WORDS = 5
+EXTRA = 3            # tenths of a set's grams that are sure to be common among those shuffled
+PART_GRAMS = 65_536  # grams of the sets in one part of a large block
 _MIX = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, WORDS + 1)], np.uint64)
 
 
@@ -163,7 +170,7 @@ def _summary(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _first_grams(docs: DataFrame, text_col: str) -> DataFrame:
-    """(gram, digest): the first 3/10 of each set's grams, a set once per task."""
+    """(gram, digest): the first half of each set's grams, a set once per task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -173,7 +180,7 @@ def _first_grams(docs: DataFrame, text_col: str) -> DataFrame:
                 if len(found) and (digest := _digest(found)) not in seen:
                     seen.add(digest)
                     n = len(found)
-                    grams.append((found[:n - -(-4 * n // 5) + 1 + n // 10] >> np.uint64(33)).astype(np.int32))
+                    grams.append((found[:n - -(-4 * n // 5) + 1 + EXTRA * n // 10] >> np.uint64(33)).astype(np.int32))
                     digests.append(np.full(len(grams[-1]), digest))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams)), pa.array(np.concatenate(digests))],
                                              names=["gram", "digest"])
@@ -181,15 +188,15 @@ def _first_grams(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(text_col).mapInArrow(run, "gram int, digest long")
 
 
-def _connected(edges: DataFrame) -> DataFrame:
-    """(digest, block) from edges (digest, least): block is the smallest digest of a connected part.
+def _connected(edges: DataFrame, node: str, label: str) -> DataFrame:
+    """(node, label) for every node of ``edges``, two columns of nodes: label is the smallest of a connected part.
 
     Alternates two steps until nothing changes: every node ties its larger
     neighbours, then its smaller ones, to the smallest one it knows.  This
     takes few rounds, whatever shape the parts have.
     """
     least = F.min("v").over(Window.partitionBy("u"))
-    edges = edges.select(F.greatest("digest", "least").alias("u"), F.least("digest", "least").alias("v")).checkpoint()
+    edges = edges.select(F.greatest(*edges.columns).alias("u"), F.least(*edges.columns).alias("v")).checkpoint()
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -201,53 +208,64 @@ def _connected(edges: DataFrame) -> DataFrame:
                  .distinct().checkpoint())
         state = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))")).first()
         if state == before:
-            ends = edges.select(F.col("v").alias("digest"), F.col("v").alias("block")).distinct()
-            return edges.select(F.col("u").alias("digest"), F.col("v").alias("block")).unionByName(ends)
+            ends = edges.select(F.col("v").alias(node), F.col("v").alias(label)).distinct()
+            return edges.select(F.col("u").alias(node), F.col("v").alias(label)).unionByName(ends)
         before = state
 
 
-def _blocks(docs: DataFrame, classes: DataFrame, text_col: str) -> DataFrame:
-    """(digest, block) of every class that can have a link."""
+def _shared_grams(docs: DataFrame, classes: DataFrame, text_col: str) -> DataFrame:
+    """(digest, least): ties every class that can have a link to the smallest one with the same rare gram."""
     ordered = Window.partitionBy("gram").orderBy("digest")
     same_gram = Window.partitionBy("gram")
     shared = (_first_grams(docs, text_col)
               .withColumn("before", F.lag("digest").over(ordered))
               .where("before is null or before != digest")
               .withColumn("sets", F.count(F.lit(1)).over(same_gram)).where("sets > 1"))
-    needed = F.expr("1 + 2 * n_shingles div 25")  # common first grams with the smallest set that can link
+    needed = F.expr(f"1 + {8 * EXTRA} * n_shingles div 100")  # common first grams with the smallest set that can link
     grams = (shared.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("grams"))
              .join(classes, "digest").where(F.size("grams") >= needed)
              .select("digest", F.explode(F.slice("grams", F.lit(1), (F.size("grams") - needed + 1).cast("int")))
                      .alias("g")).select("digest", "g.gram"))
-    edges = (grams.withColumn("least", F.min("digest").over(same_gram)).where("least != digest")
-             .select("digest", "least").distinct())
-    return _connected(edges)
+    return (grams.withColumn("least", F.min("digest").over(same_gram)).where("least != digest")
+            .select("digest", "least").distinct())
 
 
-def _join_blocks(rows: DataFrame) -> DataFrame:
-    """(digest, component) from (block, first_id, digest, text), sorted by block and first_id."""
+def _tasks(candidates: DataFrame) -> DataFrame:
+    """Add (left, right): the two parts of its block with which a class shares a task, one row per task."""
+    sizes = (candidates.groupBy("block").agg(F.sum("n_shingles").alias("grams"))
+             .select("block", F.ceil(F.col("grams") / PART_GRAMS).alias("parts")))
+    part = F.pmod(F.xxhash64("digest"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda k: (k != F.col("part")) | (F.col("parts") == 1))
+    return (lookup_join(candidates, sizes, "block", spread="digest").withColumn("part", part)
+            .withColumn("other", F.explode(others))
+            .withColumns({"left": F.least("part", "other"), "right": F.greatest("part", "other")}))
+
+
+def _found_together(rows: DataFrame) -> DataFrame:
+    """(id, least): sets of one component, from rows of (block, left, right, first_id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, members = None, []
+        task, ids, sets = None, [], []
 
         def out() -> pa.RecordBatch:
-            first = components([s for _, _, s in members])
             return pa.RecordBatch.from_arrays(
-                [pa.array([d for _, d, _ in members], pa.int64()), pa.concat_arrays([members[i][0] for i in first])],
-                names=["digest", "component"])
+                [pa.concat_arrays(ids), pa.concat_arrays([ids[i] for i in components(sets)])], names=["id", "least"])
 
         for batch in batches:
-            for i, (b, digest) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
-                if b != block and members:
+            for i, key in enumerate(zip(*(batch.column(k).to_pylist() for k in range(3)))):
+                if key != task and ids:
                     yield out()
-                    members = []
-                block = b
-                members.append((batch.column(1)[i:i + 1], digest, shingles(batch.column(3)[i].as_py() or "")))
-        if members:
+                    ids, sets = [], []
+                task = key
+                ids.append(batch.column(3)[i:i + 1])
+                sets.append(shingles(batch.column(4)[i].as_py() or ""))
+        if ids:
             yield out()
 
-    schema = StructType([StructField("digest", LongType()), StructField("component", rows.schema["first_id"].dataType)])
-    return (rows.select("block", "first_id", "digest", "text").repartition("block")
-            .sortWithinPartitions("block", "first_id").mapInArrow(run, schema))
+    key, id_type = ["block", "left", "right"], rows.schema["first_id"].dataType
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes can mean much work
+    return (rows.select(*key, "first_id", "text").repartition(tasks, *key).sortWithinPartitions(*key, "first_id")
+            .mapInArrow(run, StructType([StructField("id", id_type), StructField("least", id_type)]))
+            .where("id != least"))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -260,10 +278,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     summary = _summary(docs, id_col, text_col).checkpoint()
     classes = (summary.where("n_shingles > 0").groupBy("digest")
                .agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles")))
-    candidates = classes.drop("n_shingles").join(_blocks(docs, classes, text_col), "digest")
+    blocks = _connected(_shared_grams(docs, classes, text_col), "digest", "block")
     texts = docs.select(F.col(id_col).alias("first_id"), F.col(text_col).alias("text"))
-    found = _join_blocks(texts.join(candidates, "first_id")).groupBy("digest").agg(F.min("component").alias("component"))
-    labels = (classes.drop("n_shingles").join(found, "digest", "left")
+    found = _connected(_found_together(texts.join(_tasks(classes.join(blocks, "digest")), "first_id")),
+                       "first_id", "component")
+    labels = (classes.join(found, "first_id", "left")
               .select("digest", F.coalesce("component", "first_id").alias("component")))
     return (summary.join(labels, "digest", "left")
             .select(F.col("id").alias(id_col), "n_shingles",

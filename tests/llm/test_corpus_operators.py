@@ -108,7 +108,9 @@ def test_word_encoding_round_trip(docs, texts):
     assert found == {i: (load_encoding(path).encode_ordinary(t), t.encode()) for i, t in texts.items()}
 
 
-def test_near_copies_match_all_pairs(docs, texts):
+@pytest.mark.parametrize("part_grams", [near_copies.PART_GRAMS, 300])
+def test_near_copies_match_all_pairs(docs, texts, part_grams, monkeypatch):
+    monkeypatch.setattr(near_copies, "PART_GRAMS", part_grams)
     grams = {}
     for i, text in texts.items():
         words = text.lower().split()
@@ -124,6 +126,17 @@ def test_near_copies_match_all_pairs(docs, texts):
     assert {r.doc_id for r in near_copies.drop_near_copies(docs).collect()} == set(label.values())
 
 
+def test_near_copies_in_many_parts(spark, monkeypatch):
+    """A chain of texts, each linked only with its neighbours, and one group that shares a passage but no link."""
+    words = sentences(400, 4).split()
+    passage = sentences(40, 5)
+    rows = [(i, " ".join(words[5 * i:5 * i + 100]), "", "") for i in range(50)]
+    rows += [(100 + i, f"{passage} {sentences(40, 50 + i)}", "", "") for i in range(50)]
+    monkeypatch.setattr(near_copies, "PART_GRAMS", 500)
+    found = {r.doc_id: r.component_id for r in near_copies.near_copies(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: 0 if i < 50 else i for i, *_ in rows}
+
+
 def test_prefix_trees_find_every_component():
     rng = np.random.default_rng(5)
     bases = [rng.choice(400, 40, replace=False) for _ in range(6)]
