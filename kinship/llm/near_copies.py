@@ -235,7 +235,8 @@ def _tasks(candidates: DataFrame) -> DataFrame:
     sizes = (candidates.groupBy("block").agg(F.sum("n_shingles").alias("grams"))
              .select("block", F.ceil(F.col("grams") / PART_GRAMS).alias("parts")))
     part = F.pmod(F.xxhash64("digest"), F.col("parts"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda k: (k != F.col("part")) | (F.col("parts") == 1))
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    others = F.filter(every, lambda k: (k != F.col("part")) | (F.col("parts") == 1))
     return (lookup_join(candidates, sizes, "block", spread="digest").withColumn("part", part)
             .withColumn("other", F.explode(others))
             .withColumns({"left": F.least("part", "other"), "right": F.greatest("part", "other")}))
