@@ -35,6 +35,16 @@ def late_event_report(spark: SparkSession, base: str, max_delay_seconds: int = 3
     return late.dropDuplicates(["event_id"])
 
 
+def save_late_events(spark: SparkSession, base: str, path: str, max_delay_seconds: int = 3600) -> None:
+    """Write the late events as Parquet into a new folder, for those who follow them up."""
+    late_event_report(spark, base, max_delay_seconds).write.mode("errorifexists").parquet(path)
+
+
+def save_friendship_state(spark: SparkSession, base: str, path: str) -> None:
+    """Write the friendships that hold as Parquet into a new folder, one row per (user_id, friend_id)."""
+    friendship_state_from_events(spark, base).write.mode("errorifexists").parquet(path)
+
+
 def daily_active_users_by_client(spark: SparkSession, base: str) -> DataFrame:
     """day, client, n_users, n_events: distinct users and events per UTC day and client.
 

@@ -256,39 +256,41 @@ def hourly_changes_incremental(spark: SparkSession, source: str,
     return counts.select("window_start", "action", "n_events", "n_users")
 
 
-# Jobs over a folder of raw tables (one Parquet file per table).
+# Jobs over a folder of raw tables (one Parquet file per table).  With a
+# ``state_dir`` a later call goes on where the last one stopped; without one,
+# each call starts anew.
 
 def _table(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def dedup_friend_events(spark: SparkSession, base: str) -> DataFrame:
+def dedup_friend_events(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Every event of the change feed exactly once, read as a stream."""
-    return dedup_events(spark, _table(base, "friend_events"))
+    return dedup_events(spark, _table(base, "friend_events"), state_dir)
 
 
-def follower_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+def follower_counts_stream(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """friend_id, n_followers kept up to date from the change feed read as a stream."""
-    state_dir = work_dir(spark, "follower_counts")
+    state_dir = state_dir or work_dir(spark, "follower_counts")
     pair_states(spark, _table(base, "friend_events"), state_dir)
     return follower_counts_table(spark, state_dir)
 
 
-def hourly_friendship_changes(spark: SparkSession, base: str) -> DataFrame:
+def hourly_friendship_changes(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """window_start, action, n_events, n_users per hour, from the feed read as a stream."""
-    return hourly_changes_incremental(spark, _table(base, "friend_events"))
+    return hourly_changes_incremental(spark, _table(base, "friend_events"), state_dir)
 
 
-def users_with_friends_stream(spark: SparkSession, base: str) -> DataFrame:
+def users_with_friends_stream(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """user_id, marker for users with a friend list, from landing files read as a stream."""
-    return users_with_friends_incremental(spark, _table(base, "friend_lists"))
+    return users_with_friends_incremental(spark, _table(base, "friend_lists"), state_dir)
 
 
-def incremental_friend_list_load(spark: SparkSession, base: str) -> DataFrame:
+def incremental_friend_list_load(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Current friend lists maintained from landing files read as a stream."""
-    return load_friend_lists(spark, _table(base, "friend_lists"))
+    return load_friend_lists(spark, _table(base, "friend_lists"), state_dir)
 
 
-def incremental_profile_load(spark: SparkSession, base: str) -> DataFrame:
+def incremental_profile_load(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Current profiles maintained from landing files read as a stream."""
-    return load_profiles(spark, _table(base, "profile_lines"))
+    return load_profiles(spark, _table(base, "profile_lines"), state_dir)

@@ -3,6 +3,10 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
+from kinship.plans import events
 from kinship.streaming import jobs
 from tests.conftest import EVENT_SCHEMA, LINE_SCHEMA
 
@@ -96,3 +100,30 @@ def test_events_landing_out_of_order_are_all_kept(spark, tmp_folder):
     for prefix in ("", "file:"):
         events = jobs.dedup_events(spark, f"{prefix}{tmp_folder}/events")
         assert sorted(r.event_id for r in events.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_jobs_go_on_from_their_state(spark, tmp_path):
+    base, state = str(tmp_path), str(tmp_path / "state")
+    tables = [("friend_events", EVENT_SCHEMA, [event(1, "a", "x", "add", 0)], [event(2, "b", "x", "add", 1)]),
+              ("friend_lists", LINE_SCHEMA, [(0, "w1", 1, T0, "1\t2,3")], [(1, "w2", 1, T0, "2\t1")])]
+    for k in (2, 3):
+        for name, schema, *batches in tables:
+            land(spark, os.path.join(base, f"{name}.parquet"), f"f{k}", batches[k - 2], schema)
+        counts = jobs.follower_counts_stream(spark, base, os.path.join(state, "followers"))
+        assert [(r.friend_id, r.n_followers) for r in counts.collect()] == [("x", k - 1)]
+        unique = jobs.dedup_friend_events(spark, base, os.path.join(state, "events"))
+        assert sorted(r.event_id for r in unique.collect()) == list(range(1, k))
+        lists = jobs.incremental_friend_list_load(spark, base, os.path.join(state, "lists"))
+        assert sorted(collect_lists(lists)) == [str(i) for i in range(1, k)]
+
+
+def test_saved_event_tables(spark, tmp_path):
+    base = str(tmp_path)
+    land(spark, base, "friend_events.parquet", [event(1, "a", "x", "add", 0), event(2, "b", "x", "add", 1, 90)], EVENT_SCHEMA)
+    events.save_late_events(spark, base, os.path.join(base, "late"))
+    events.save_friendship_state(spark, base, os.path.join(base, "state"))
+    assert [(r.event_id, r.delay_seconds) for r in spark.read.parquet(os.path.join(base, "late")).collect()] == [(2, 5400)]
+    found = {(r.user_id, r.friend_id, r.n_events) for r in spark.read.parquet(os.path.join(base, "state")).collect()}
+    assert found == {("a", "x", 1), ("b", "x", 1)}
+    with pytest.raises(AnalysisException):
+        events.save_late_events(spark, base, os.path.join(base, "late"))
