@@ -5,8 +5,12 @@ per host, and each host's failure rate is drawn towards the rate of all
 documents: a beta prior, fitted to how much hosts really differ, counts as so
 many documents seen before.  A host with few documents is thus not judged by
 chance.  Hosts whose shrunken rate is high are suspect.  A suspect host does
-not condemn its documents; they have to pass stricter limits, so clean ones
-stay.
+not condemn its documents; they have to pass a stricter limit on repetition, so
+clean ones stay.
+
+Texts full of symbols count as failures and go as well, unless their host fails
+far less often than all documents do: there, symbols are the way of writing
+(formulas, tables, code) and not a sign of junk.
 """
 
 from __future__ import annotations
@@ -27,7 +31,8 @@ MIN_WORDS = 20
 MAX_REPEATED = 30        # percent of a text's words
 SUSPECT_RATE = 0.5       # shrunken failure rate from which a host is suspect
 STRICT_REPEATED = 15     # percent, for documents of suspect hosts
-STRICT_SYMBOLS = 20      # symbols per 100 words, for documents of suspect hosts
+MAX_SYMBOLS = 20         # symbols per 100 words, except on clean hosts
+CLEAN_SHARE = 0.5        # of the rate of all documents: hosts that fail less often are clean
 SYMBOLS, SPACES = "#*$%&|<>", " \t\n\v\f\r"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _MIX = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, WINDOW + 1)], np.uint64).view(np.int64)
@@ -78,13 +83,16 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
 
 
-def _strictly_failed() -> Column:
-    return ((100 * F.col("n_repeat_words") > STRICT_REPEATED * F.col("n_words"))
-            | (100 * F.col("n_symbols") > STRICT_SYMBOLS * F.col("n_words")))
+def _many_symbols() -> Column:
+    return 100 * F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words")
+
+
+def _much_repeated() -> Column:
+    return 100 * F.col("n_repeat_words") > STRICT_REPEATED * F.col("n_words")
 
 
 def host_verdicts(measured: DataFrame, host: Column) -> DataFrame:
-    """(host, host_docs, host_rate, suspect) for every host; a null host gets no row.
+    """(host, host_docs, host_rate, suspect, clean) for every host; a null host gets no row.
 
     The prior's weight k solves  between-host variance = m (1 - m) / (k + 1)
     for the overall rate m, after taking out the variance that chance alone
@@ -92,7 +100,8 @@ def host_verdicts(measured: DataFrame, host: Column) -> DataFrame:
     """
     checkpoint_root(measured.sparkSession)
     hosts = (measured.where(host.isNotNull()).groupBy(host.alias("host"))
-             .agg(F.count(F.lit(1)).alias("host_docs"), F.sum(base_failed().cast("long")).alias("failed"))
+             .agg(F.count(F.lit(1)).alias("host_docs"),
+                  F.sum((base_failed() | _many_symbols()).cast("long")).alias("failed"))
              .checkpoint())
     total = hosts.agg(F.sum("host_docs").alias("docs"), F.sum("failed").alias("failed"),
                       F.count(F.lit(1)).alias("hosts"),
@@ -102,21 +111,23 @@ def host_verdicts(measured: DataFrame, host: Column) -> DataFrame:
     between = (total.squares or 0) / (total.docs or 1) - rate ** 2 - chance * total.hosts / (total.docs or 1)
     weight = min(1e6, max(1.0, chance / between - 1)) if between > 0 else 1e6
     shrunken = (F.col("failed") + rate * weight) / (F.col("host_docs") + weight)
-    return hosts.select("host", "host_docs", shrunken.alias("host_rate"), (shrunken > SUSPECT_RATE).alias("suspect"))
+    suspect = shrunken > SUSPECT_RATE
+    return hosts.select("host", "host_docs", shrunken.alias("host_rate"), suspect.alias("suspect"),
+                        (~suspect & (shrunken < CLEAN_SHARE * rate)).alias("clean"))
 
 
 def judge(measured: DataFrame, host_col: str = "source") -> DataFrame:
     """Add base_failed, host_rate, suspect and kept to a result of ``measure``.
 
-    Documents without a host, and all documents of hosts that are not suspect,
-    are kept unless they fail the fixed rules.
+    Documents that pass the fixed rules are kept, unless they have too many
+    symbols and no clean host, or a suspect host and too much repetition.
     """
     host = F.col("row")[host_col]
     verdicts = host_verdicts(measured, host).drop("host_docs")
     joined = measured.join(verdicts, host == F.col("host"), "left").drop("host")
-    suspect = F.coalesce("suspect", F.lit(False))
-    return joined.withColumns({"base_failed": base_failed(), "suspect": suspect,
-                               "kept": ~base_failed() & ~(suspect & _strictly_failed())})
+    suspect, clean = (F.coalesce(verdict, F.lit(False)) for verdict in ("suspect", "clean"))
+    kept = ~base_failed() & ~(suspect & _much_repeated()) & (clean | ~_many_symbols())
+    return joined.withColumns({"base_failed": base_failed(), "suspect": suspect, "kept": kept}).drop("clean")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:

@@ -170,6 +170,21 @@ def test_suspect_hosts_keep_clean_documents(spark):
     assert found[300] == (True, False) and found[301] == (False, True)
 
 
+def test_symbols_count_where_hosts_are_alike(spark):
+    symbols = sentences(60) + "".join(f" #{k}" for k in range(30))
+    rows = [(100 * h + i, symbols if i < 4 else sentences(60, i), f"host{h}" if h else None, "")
+            for h in range(4) for i in range(40)]
+    found = {r.doc_id: r.kept for r in host_rules.document_verdicts(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: i % 100 >= 4 for i in found} and len(found) == 160
+
+
+def test_only_symbols_make_a_host_suspect(spark):
+    symbols = sentences(60) + "".join(f" #{k}" for k in range(30))
+    rows = [(i, symbols, "bad", "") for i in range(40)] + [(100 + i, sentences(60, i), "good", "") for i in range(60)]
+    found = {r.doc_id: (r.suspect, r.kept) for r in host_rules.document_verdicts(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[0] == (True, False) and found[100] == (False, True)
+
+
 def test_page_text(spark):
     page = ("<title>t</title><nav><a>menu</a></nav><article><h1>A &amp; B</h1><p>one\n two<br>three<p>four</article>"
             "<div class='ad'>buy</div><footer>f")
