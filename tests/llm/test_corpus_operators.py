@@ -197,6 +197,21 @@ def test_page_text(spark):
     assert "first story" in found[2] and "second story" in found[3]
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'><nav>menu</nav><article>the story</article>",
+    "<main class='with-comments'>the story</main>",
+    "<article class='post social'>the story</article><footer>f</footer>",
+    "<form><div><article>the story</article></div></form>",
+    "<div class='has-sidebar'>menu<article class='post social'>the story</article></div>",
+    "<main><h1></h1><div class='has-sidebar'><article>the story</article></div></main>",
+    "<article>the story</article><div id='comments'><article>a comment longer than the story</article></div>",
+    "<form><div><article>the story</article><div id='comments'><article>a much longer comment</article></div></div></form>",
+    "<div>the story</div><div id='comments'><article>me too</article></div>",
+])
+def test_articles_in_named_or_wrapped_elements(page):
+    assert page_text.main_text(page_text.page_lines(page), []) == "the story"
+
+
 def test_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(200):
