@@ -197,6 +197,21 @@ def test_page_text(spark):
     assert "first story" in found[2] and "second story" in found[3]
 
 
+def test_copies_of_a_page_keep_its_text(spark):
+    page = "<div>Site name</div><div>{}</div>"
+    rows = [(k, f"http://h/a?id={k}", page.format("first story")) for k in range(3)]
+    rows += [(3, "http://h/b", page.format("second story"))]
+    rows += [(4 + k, f"http://copies/a?id={k}", page.format("only story")) for k in range(2)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = {r.page_id: r.text for r in page_text.extract_text(frame).collect()}
+    assert all("first story" in found[k] for k in range(3)) and "second story" in found[3]
+    assert found[4] == found[5] == "Site name\nonly story"
+
+    pages = [(url.split("/")[2], url, k, page_text.page_lines(html)) for k, url, html in rows]
+    texts = {k: page_text.main_text(lines, nearest) for k, lines, nearest in page_text._with_nearest(iter(pages))}
+    assert [texts[k] for k in range(4)] == ["first story"] * 3 + ["second story"]
+
+
 @pytest.mark.parametrize("page", [
     "<body class='right-sidebar'><nav>menu</nav><article>the story</article>",
     "<main class='with-comments'>the story</main>",
