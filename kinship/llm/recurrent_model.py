@@ -24,6 +24,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, BinaryType, StructField, StructType
@@ -287,7 +288,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
 
     Returns id, held_out, n_tokens, n_known, train_tokens, base_score (log10
     probability by smoothed word frequencies) and score (by the model).  A null
-    text counts as empty: its only token is the end.  Ids must be unique.
+    text counts as empty: its only token is the end.  Every row of ``docs`` gives
+    one row, also where ids repeat or are null.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -324,6 +326,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
             return (own, int(np.count_nonzero(words.counts[known])), log_counts[known].sum() - len(document) * base,
                     share, Counter(document[j] for j in np.flatnonzero(numbers < 0).tolist()))
 
+        first = TaskContext.get().partitionId() << 33  # rows are numbered from here
         for group, ready in _chunks(batches, 2, prepare):
             scores = log_likelihoods(model.value, [own for own, *_ in ready])
             ids, held = (pa.concat_arrays(column) for column in zip(*group))
@@ -333,27 +336,31 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
                 owners = np.repeat(np.arange(len(part)), [len(r) for r in rest])
                 at = pa.array(np.concatenate((np.arange(len(part)), owners)) + start)
                 # a document's own row has a key that is no word, so it meets no count
-                keys = [b" %d" % crc32(repr(i).encode()) for i in ids[start:start + 1_000].to_pylist()]
+                numbers = first + start + np.arange(len(part))
+                keys = [b" %d" % n for n in numbers.tolist()]
                 times = [0] * len(part) + [n for r in rest for n in r.values()]
 
                 def stats(values, kind):
                     return pa.array(np.concatenate((np.array(values, kind), np.zeros(len(owners), kind))))
 
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(at), held.take(at), pa.array([*keys, *(w for r in rest for w in r)], pa.binary()),
+                    [pa.array(np.concatenate((numbers, numbers[owners]))), ids.take(at), held.take(at),
+                     pa.array([*keys, *(w for r in rest for w in r)], pa.binary()),
                      pa.array(times, pa.int64()), stats([len(r[0]) for r in part], np.int64),
                      stats([r[1] for r in part], np.int64), stats([r[2] for r in part], float),
                      stats([r[3] + score for r, score in zip(part, scores[start:])], float)], names=schema.names)
+            first += len(ready)
 
-    schema = StructType([StructField("id", rows.schema["id"].dataType), StructField("held_out", BooleanType()),
+    schema = StructType([StructField("row", LongType()), StructField("id", rows.schema["id"].dataType),
+                         StructField("held_out", BooleanType()),
                          StructField("word", BinaryType()), StructField("times", LongType()),
                          StructField("n_tokens", LongType()), StructField("n_known", LongType()),
                          StructField("base", DoubleType()), StructField("score", DoubleType())])
     c = F.coalesce("c", F.lit(0))
     share = F.col("times") * F.log10(c + SMOOTHING)
-    return (rows.mapInArrow(run, schema).join(counts, "word", "left").groupBy("id", "held_out")
+    return (rows.mapInArrow(run, schema).join(counts, "word", "left").groupBy("row", "id", "held_out")
             .agg(F.sum("n_tokens").alias("n_tokens"),
                  F.sum(F.col("n_known") + F.when(c > 0, F.col("times")).otherwise(0)).alias("n_known"),
                  F.lit(int(n_tokens)).cast("long").alias("train_tokens"),
                  F.sum(F.col("base") + share).alias("base_score"), F.sum(F.col("score") + share).alias("score"))
-            .withColumnRenamed("id", id_col))
+            .drop("row").withColumnRenamed("id", id_col))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kinship.llm import (chat, exact_copies, fixity, host_rules, near_copies, packing, page_text, recurrent_model,
                          token_counts, word_encoding)
@@ -290,6 +291,12 @@ def test_document_scores(docs, texts):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
 
 
+def test_repeated_and_null_ids_are_scored_by_row(spark):
+    rows = [(1, "alpha beta", "", "")] * 2 + [(None, "gamma", "", ""), (None, "alpha delta epsilon", "", "")]
+    scored = recurrent_model.score_documents(spark.createDataFrame(rows, DOCS).coalesce(2), F.lit(False)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in scored) == [(0, 2), (0, 4), (1, 3), (1, 3)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     path = tokenizer_file(JSON)
