@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.llm import exact_copies, host_rules, near_copies, packing, page_text, recurrent_model, token_counts, word_encoding
+from kinship.llm import (collocations, exact_copies, host_rules, near_copies, packing, page_text, recurrent_model,
+                         repeated_lines, token_counts, whitening, word_encoding)
 from kinship.llm.vocabulary import tokenizer_file
 
 
@@ -57,3 +58,19 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is, by a model that has not seen a tenth of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return recurrent_model.score_documents(_documents(spark, folder), held_out)
+
+
+def phrase_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four strongest directions of all of them, at unit variance."""
+    return whitening.whiten(spark.read.parquet(os.path.join(folder, "embeddings.parquet")))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document stand in others too, and a digest of what stays."""
+    return repeated_lines.drop_shared_lines(_documents(spark, folder).select("doc_id", "text")).select(
+        "row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
