@@ -39,8 +39,9 @@ MAX_WORDS = 3
 COVERED = 50           # percent of a phrase's occurrences inside a longer one, from which it is dropped
 TOP = 2000             # phrases reported for each language
 FILTER_BITS = 26       # log2 of the bits of the bitmap of frequent parts
-CHUNK_BYTES = 1 << 22  # text handled at once
-HELD_ROWS = 1 << 21    # rows that a task adds up before it passes them on
+CHUNK_BYTES = 1 << 21  # text handled at once
+HELD_ROWS = 1 << 20    # rows that a task adds up before it passes them on
+SENT_ROWS = 1 << 16    # rows that it passes on at once
 
 WORD = r"[^ \t.,;:!?\n\x0B\f\r]+"
 _U = np.uint64
@@ -197,17 +198,19 @@ def _count_runs(texts: DataFrame, size: int, parts: np.ndarray | None, mask: int
             if sum(len(part[0]) for part in held) > HELD_ROWS:
                 held = [_add_up(held)]
                 if len(held[0][0]) > HELD_ROWS // 2:
-                    yield _batch(held.pop())
+                    yield from _batches(held.pop())
         if held:
-            yield _batch(_add_up(held))
+            yield from _batches(_add_up(held))
 
     return (texts.mapInArrow(count, _PARTIAL).groupBy("fp")
             .agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"),
                  F.first("doc").alias("doc"), F.first("start").alias("start")))
 
 
-def _batch(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["fp", "n", "lo", "hi", "doc", "start"])
+def _batches(columns: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(columns[0]), SENT_ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(c[i:i + SENT_ROWS]) for c in columns],
+                                         names=["fp", "n", "lo", "hi", "doc", "start"])
 
 
 def _phrase_batch(rows: list[tuple]) -> pa.RecordBatch:
