@@ -156,17 +156,17 @@ def _digest(grams: np.ndarray) -> int:
 
 
 def _summary(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, n_shingles, digest of the set) per row."""
+    """(id, text_hash, n_shingles, digest of the set) per row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text or "") for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+            sets = [shingles(text or "") for text in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array([_digest(s) for s in sets], pa.int64())],
-                                             names=["id", "n_shingles", "digest"])
+                                             names=["id", "text_hash", "n_shingles", "digest"])
 
-    schema = StructType([StructField("id", docs.schema[id_col].dataType), StructField("n_shingles", LongType()),
-                         StructField("digest", LongType())])
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    schema = StructType([StructField("id", docs.schema[id_col].dataType), StructField("text_hash", LongType()),
+                         StructField("n_shingles", LongType()), StructField("digest", LongType())])
+    return docs.select(id_col, F.xxhash64(text_col), text_col).mapInArrow(run, schema)
 
 
 def _first_grams(docs: DataFrame, text_col: str) -> DataFrame:
@@ -243,13 +243,13 @@ def _tasks(candidates: DataFrame) -> DataFrame:
 
 
 def _found_together(rows: DataFrame) -> DataFrame:
-    """(id, least): sets of one component, from rows of (block, left, right, first_id, text)."""
+    """(digest, least): sets of one component, from rows of (block, left, right, digest, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, ids, sets = None, [], []
 
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.concat_arrays(ids), pa.concat_arrays([ids[i] for i in components(sets)])], names=["id", "least"])
+                [pa.array(ids), pa.array([ids[i] for i in components(sets)])], names=["digest", "least"])
 
         for batch in batches:
             for i, key in enumerate(zip(*(batch.column(k).to_pylist() for k in range(3)))):
@@ -257,16 +257,33 @@ def _found_together(rows: DataFrame) -> DataFrame:
                     yield out()
                     ids, sets = [], []
                 task = key
-                ids.append(batch.column(3)[i:i + 1])
+                ids.append(batch.column(3)[i].as_py())
                 sets.append(shingles(batch.column(4)[i].as_py() or ""))
         if ids:
             yield out()
 
-    key, id_type = ["block", "left", "right"], rows.schema["first_id"].dataType
+    key = ["block", "left", "right"]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes can mean much work
-    return (rows.select(*key, "first_id", "text").repartition(tasks, *key).sortWithinPartitions(*key, "first_id")
-            .mapInArrow(run, StructType([StructField("id", id_type), StructField("least", id_type)]))
-            .where("id != least"))
+    return (rows.select(*key, "digest", "text").repartition(tasks, *key).sortWithinPartitions(*key, "digest")
+            .mapInArrow(run, "digest long, least long").where("digest != least"))
+
+
+def _labelled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, text_hash, n_shingles, stays) per row; ``stays`` is the id and text_hash of its component's first row."""
+    checkpoint_root(docs.sparkSession)
+    summary = _summary(docs, id_col, text_col).checkpoint()
+    place = F.struct(F.col("id").isNull().alias("missing"), "id", "text_hash")  # null ids come last
+    classes = (summary.where("n_shingles > 0").groupBy("digest")
+               .agg(F.min(place).alias("first"), F.first("n_shingles").alias("n_shingles")))
+    blocks = _connected(_shared_grams(docs, classes, text_col), "digest", "block")
+    texts = docs.select(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"),
+                                 F.xxhash64(text_col).alias("text_hash")).alias("first"), F.col(text_col).alias("text"))
+    found = _connected(_found_together(texts.join(_tasks(classes.join(blocks, "digest")), "first")), "digest", "component")
+    labels = (classes.join(found, "digest", "left")
+              .select("digest", "first", F.coalesce("component", "digest").alias("component")))
+    firsts = labels.groupBy("component").agg(F.min("first").alias("stays"))
+    labels = lookup_join(labels.drop("first"), firsts, "component", spread="digest").select("digest", "stays")
+    return summary.join(labels, "digest", "left").drop("digest")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -275,22 +292,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     component_id is the smallest id reachable over links.  Null and empty
     texts link with nothing, not even with each other.
     """
-    checkpoint_root(docs.sparkSession)
-    summary = _summary(docs, id_col, text_col).checkpoint()
-    classes = (summary.where("n_shingles > 0").groupBy("digest")
-               .agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles")))
-    blocks = _connected(_shared_grams(docs, classes, text_col), "digest", "block")
-    texts = docs.select(F.col(id_col).alias("first_id"), F.col(text_col).alias("text"))
-    found = _connected(_found_together(texts.join(_tasks(classes.join(blocks, "digest")), "first_id")),
-                       "first_id", "component")
-    labels = (classes.join(found, "first_id", "left")
-              .select("digest", F.coalesce("component", "first_id").alias("component")))
-    return (summary.join(labels, "digest", "left")
-            .select(F.col("id").alias(id_col), "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id")))
+    return _labelled(docs, id_col, text_col).select(
+        F.col("id").alias(id_col), "n_shingles",
+        F.when(F.col("n_shingles") > 0, F.col("stays.id")).otherwise(F.col("id")).alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that have a near copy with a smaller id."""
-    later = near_copies(docs, id_col, text_col).where(F.col("component_id") < F.col(id_col)).select(id_col)
-    return docs.join(later, id_col, "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without those that have a near copy with a smaller id.
+
+    Rows are told apart by id and text, so repeated ids lose no text.  Rows
+    with the same id and text stay or go together.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    first = F.col("id").eqNullSafe(F.col("stays.id")) & (F.col("text_hash") == F.col("stays.text_hash"))
+    later = _labelled(docs, id_col, text_col).where((F.col("n_shingles") > 0) & ~first).select("id", "text_hash")
+    same = F.col(f"row.{id_col}").eqNullSafe(F.col("id")) & (F.xxhash64(f"row.{text_col}") == F.col("text_hash"))
+    return rows.join(later, same, "left_anti").select("row.*")

@@ -2,8 +2,8 @@
 
 The model reads a document word by word.  A gate decides how much of its state
 each word replaces, and the state runs through the whole document, however
-many training windows that takes.  The output is factored: first the next
-word's class, then the word inside its class.  The most frequent words have
+many training windows that takes.  The output is factored: first a group of
+classes, then the next word's class, then the word inside its class.  The most frequent words have
 classes of CLASS_SIZE with a softmax inside.  All other words are classed by
 their last letters, and inside such a class a word's share comes from its
 count, so the vocabulary has no limit.
@@ -19,6 +19,7 @@ import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import repeat
 from zlib import crc32
 
@@ -32,12 +33,14 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, BinaryType, Str
 from kinship.session import checkpoint_root
 
 END = b" "            # ends every document; no word holds a space
-KNOWN_WORDS = 65_536  # most frequent words, of at most 64 bytes, whose counts every task gets
-CLASS_SIZE, WORD_CLASSES, ENDING_CLASSES = 64, 24, 64
+LONGEST = 64          # bytes; a digest stands for longer words
+KNOWN_WORDS = 65_536  # frequent words at most, whose counts every task gets
+CLASS_SIZE, WORD_CLASSES, ENDING_CLASSES = 64, 24, 72
+GROUPS = 8            # of classes, all of the same size
 STATE, LANES, WINDOW = 16, 512, 16
 ROUNDS, RATE = 3, 0.1
 CHUNK_TOKENS = 1 << 22
-CACHED = 1_024  # words whose class probabilities are worked out at once: they fit a processor's cache
+CACHED = 2_048  # words whose probabilities are worked out at once: they fit a processor's cache
 SMOOTHING = 0.1
 
 
@@ -47,7 +50,10 @@ def _ending(word: bytes) -> int:
 
 def words_of(text: str | None) -> list[bytes]:
     """Lower-cased (A-Z) words between ASCII white space, then END."""
-    return [*(text or "").encode().lower().split(), END]
+    words = (text or "").encode().lower().split()
+    if max(map(len, words), default=0) > LONGEST:
+        words = [w if len(w) <= LONGEST else sha256(w).digest() for w in words]
+    return [*words, END]
 
 
 class Vocabulary:
@@ -85,32 +91,37 @@ def initial_weights(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
     rng, n = np.random.default_rng(7), len(vocabulary.unit_counts)
     counts, full = vocabulary.unit_counts, vocabulary.full
     classes = np.concatenate((counts[:full].reshape(WORD_CLASSES, -1).sum(1), counts[full:]))
-    shapes = {"input": (n, 2 * STATE), "state": (STATE, 2 * STATE), "class": (STATE, len(classes)),
-              "word": (WORD_CLASSES, STATE, CLASS_SIZE)}
+    groups = classes.reshape(GROUPS, -1)
+    shapes = {"input": (n, 2 * STATE), "state": (STATE, 2 * STATE), "group": (1, STATE + 1, GROUPS),
+              "class": (GROUPS, STATE + 1, groups.shape[1]), "word": (WORD_CLASSES, STATE + 1, CLASS_SIZE)}
     weights = {k: rng.normal(0, 0.1, shape).astype(np.float32) for k, shape in shapes.items()}
-    return weights | {"class_bias": np.log(classes / classes.sum()).astype(np.float32),
-                      "word_bias": np.log(counts[:full]).reshape(WORD_CLASSES, -1).astype(np.float32)}
+    weights["group"][0, -1] = np.log(groups.sum(1))  # the last row of a softmax layer holds its biases
+    weights["class"][:, -1] = np.log(groups)
+    weights["word"][:, -1] = np.log(counts[:full]).reshape(WORD_CLASSES, -1)
+    return weights
 
 
-def _layer(states: np.ndarray, matrix: np.ndarray, bias: np.ndarray, target: np.ndarray, grads: tuple | None):
+def _layer(states: np.ndarray, matrix: np.ndarray, target: np.ndarray, grads: np.ndarray | None):
     """Softmax over one set of choices: natural log of each target's probability, and the gradients of the states.
 
-    States lie within -1 and 1, which bounds the logits; a softmax does not
-    change when all of them are shifted, so large ones can't overflow.
+    ``states`` end in a column of ones.  They lie within -1 and 1, which bounds
+    the logits; a softmax does not change when all of them are shifted, so
+    large ones can't overflow.
     """
-    rows, ones = np.arange(len(target)), np.ones(len(bias), np.float32)
-    p = states @ matrix
-    p += bias - max(np.float32(0), (np.abs(matrix).sum(0) + bias).max() - np.float32(60))
+    bound = np.abs(matrix[:-1]).sum(0) + matrix[-1]
+    shifted = matrix.copy()
+    shifted[-1] -= max(np.float32(0), bound.max() - np.float32(60))
+    rows = np.arange(len(target))
+    p = states @ shifted
     np.exp(p, out=p)
-    total = p @ ones + np.float32(1e-30)
+    total = p @ np.ones(p.shape[1], np.float32) + np.float32(1e-30)
     logp = np.log(p[rows, target] / total + np.float32(1e-30))
     if grads is None:
         return logp, None
-    p *= (1 / total)[:, None]
-    p[rows, target] -= 1
-    grads[0][...] += states.T @ p
-    grads[1][...] += np.ones(len(p), np.float32) @ p
-    return logp, p @ matrix.T
+    p[rows, target] -= total
+    share = (1 / total)[:, None]  # the small matrices are divided, not the large one
+    grads += (states * share).T @ p
+    return logp, (p @ matrix[:-1].T) * share
 
 
 def _outputs(w: dict, states: np.ndarray, target: np.ndarray, grads: dict | None = None):
@@ -118,18 +129,21 @@ def _outputs(w: dict, states: np.ndarray, target: np.ndarray, grads: dict | None
     full = WORD_CLASSES * CLASS_SIZE
     klass = np.where(target < full, target // CLASS_SIZE, target - full + WORD_CLASSES).astype(np.int16)
     order = np.argsort(klass, kind="stable")  # 16-bit numbers sort in linear time
-    klass, states, inside = klass[order], states[order], target[order] % CLASS_SIZE
-    parts = [_layer(states[a:a + CACHED], w["class"], w["class_bias"], klass[a:a + CACHED],
-                    grads and (grads["class"], grads["class_bias"])) for a in range(0, max(1, len(klass)), CACHED)]
-    logp, back = np.concatenate([p for p, _ in parts]), np.concatenate([b for _, b in parts]) if grads else None
-    edges = np.searchsorted(klass, np.arange(WORD_CLASSES + 1)).tolist()
-    for k, (a, b) in enumerate(zip(edges, edges[1:])):
-        if a < b:
-            own, more = _layer(states[a:b], w["word"][k], w["word_bias"][k], inside[a:b],
-                               grads and (grads["word"][k], grads["word_bias"][k]))
-            logp[a:b] += own
-            if grads:
-                back[a:b] += more
+    klass = klass[order]
+    with_ones = np.ones((len(states), STATE + 1), np.float32)
+    with_ones[:, :-1] = states[order]
+    logp, back = np.zeros(len(states), np.float32), np.zeros((len(states), STATE), np.float32) if grads else None
+    group, in_group = np.divmod(klass, w["class"].shape[2])
+    for name, parent, choice in (("group", np.zeros_like(klass), group), ("class", group, in_group),
+                                 ("word", klass, target[order] % CLASS_SIZE)):
+        edges = np.searchsorted(parent, np.arange(len(w[name]) + 1)).tolist()
+        for k, (first, last) in enumerate(zip(edges, edges[1:])):
+            for a in range(first, last, CACHED):
+                b = min(a + CACHED, last)
+                own, more = _layer(with_ones[a:b], w[name][k], choice[a:b], grads and grads[name][k])
+                logp[a:b] += own
+                if grads:
+                    back[a:b] += more
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     return logp[place], back[place] if grads else None
@@ -137,12 +151,14 @@ def _outputs(w: dict, states: np.ndarray, target: np.ndarray, grads: dict | None
 
 def _step_through(w: dict, state: np.ndarray, units: np.ndarray, first: np.ndarray):
     """States before each word of a window; units[t] are the words before, first marks starts of documents."""
-    kept = []
-    for x, new in zip(w["input"][units], first):
-        state = np.where(new[:, None], np.float32(0), state)
-        gates = x + state @ w["state"]
-        z = 1 / (1 + np.exp(-gates[:, :STATE]))
-        c = np.tanh(gates[:, STATE:])
+    kept, live = [], (~first).astype(np.float32)[:, :, None]
+    halves = np.repeat(np.float32((0.5, 1)), STATE)  # a logistic gate is a tanh of half its argument
+    table, matrix = w["input"] * halves, w["state"] * halves
+    for x, same in zip(table[units], live):
+        state = state * same
+        x += state @ matrix
+        np.tanh(x, out=x)
+        z, c = np.float32(0.5) * x[:, :STATE] + np.float32(0.5), x[:, STATE:]
         after = state + z * (c - state)
         kept.append((state, z, c, after))
         state = after
@@ -151,14 +167,15 @@ def _step_through(w: dict, state: np.ndarray, units: np.ndarray, first: np.ndarr
 
 def _gradients(w: dict, kept: list, units: np.ndarray, first: np.ndarray, back: np.ndarray, grads: dict) -> None:
     """Backpropagation through the steps of one window."""
-    coming, inputs = np.zeros_like(back[0]), np.empty((*units.shape, 2 * STATE), np.float32)
+    state, z, c, _ = (np.stack(part) for part in zip(*kept))
+    live = (~first).astype(np.float32)[:, :, None]
+    slopes = np.concatenate(((c - state) * z * (1 - z), z * (1 - c * c)), axis=2)
+    stays, coming, inputs = live * (1 - z), np.zeros_like(back[0]), np.empty_like(slopes)
     for t in range(len(kept) - 1, -1, -1):
-        state, z, c, _ = kept[t]
         d = back[t] + coming
-        inputs[t, :, :STATE] = d * (c - state) * z * (1 - z)
-        inputs[t, :, STATE:] = d * z * (1 - c * c)
-        grads["state"] += state.T @ inputs[t]
-        coming = np.where(first[t][:, None], np.float32(0), d * (1 - z) + inputs[t] @ w["state"].T)
+        np.multiply(np.concatenate((d, d), axis=1), slopes[t], out=inputs[t])
+        coming = d * stays[t] + (inputs[t] @ w["state"].T) * live[t]
+    grads["state"] += state.reshape(-1, STATE).T @ inputs.reshape(-1, 2 * STATE)
     flat, inputs = units.ravel().astype(np.int16), inputs.reshape(-1, 2 * STATE)
     order = np.argsort(flat, kind="stable")
     starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
@@ -251,6 +268,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def frequent_words(counts: DataFrame, most: int = KNOWN_WORDS) -> list[tuple[bytes, int]]:
+    """Words by falling count: as many as can be told from less frequent ones and are at most ``most``.
+
+    Words are first counted by the size of their own count, in fine steps, so no more than ``most`` words leave the executors.
+    """
+    counts = counts.withColumn("step", F.floor(64 * F.log2("c")))
+    left, lowest = most, None
+    for step in counts.groupBy("step").count().orderBy(F.desc("step")).collect():
+        left -= step["count"]
+        if left < 0:
+            break
+        lowest = step.step
+    chosen = [] if lowest is None else counts.where(F.col("step") >= lowest).select("word", "c").collect()
+    return sorted(((bytes(r.word), r.c) for r in chosen), key=lambda r: (-r[1], r[0]))
+
+
 def _trained(texts: DataFrame, vocabulary, weights: dict) -> dict:
     """Weights after one data-parallel pass over the texts."""
     shapes = {k: v.shape for k, v in weights.items()}
@@ -298,12 +331,10 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     learn = rows.where("not held_out")
     counts = word_counts(learn.select("text")).checkpoint()
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = [(bytes(r.word), r.c) for r in counts.where(F.length("word") <= 64)
-                .orderBy(F.desc("c"), "word").limit(KNOWN_WORDS).collect()]
     ending = F.crc32(F.expr("substring(word, greatest(length(word) - 2, 1), 3)")) % ENDING_CLASSES
     endings = {r.k: (r.c, r.n) for r in counts.groupBy(ending.alias("k")).agg(
         F.sum("c").alias("c"), F.count(F.lit(1)).alias("n")).collect()}
-    built = Vocabulary(frequent, endings)
+    built = Vocabulary(frequent_words(counts), endings)
     vocabulary = spark.sparkContext.broadcast(built)
     weights = initial_weights(built)
     for k in range(ROUNDS):

@@ -151,6 +151,15 @@ def test_prefix_trees_find_every_component():
     assert near_copies.components(sets) == label
 
 
+def test_repeated_ids_lose_no_text(spark):
+    one, other = sentences(60, 1), sentences(60, 2)
+    rows = [(1, one), (5, one), (5, other), (5, other + " end"), (None, other), (None, sentences(60, 3)), (7, None), (7, "")]
+    table = spark.createDataFrame([(*row, "", "") for row in rows], DOCS)
+    stay = [(r.doc_id, r.text) for r in near_copies.drop_near_copies(table).collect()]
+    assert (1, one) in stay and (None, rows[5][1]) in stay and (7, None) in stay and (7, "") in stay
+    assert len(stay) == 5 and sum(i == 5 and text.startswith(other) for i, text in stay) == 1
+
+
 def test_host_rules(docs, texts):
     passage = "a b c d e f g h"
     assert host_rules.measures(f"{passage}\n{passage}\n#x") == (17, 18, 1, 1, 16)
@@ -267,7 +276,7 @@ def test_fixity_audit_finds_damage(spark):
 
 def test_model_gradients_and_learning():
     words = Counter({recurrent_model.END: 9, **{b"w%d" % k: 50 - k for k in range(40)}})
-    vocabulary = recurrent_model.Vocabulary(words.most_common(30), {k: (60, 3) for k in range(recurrent_model.ENDING_CLASSES)})
+    vocabulary = recurrent_model.Vocabulary(words.most_common(30), {k: (260, 9) for k in range(recurrent_model.ENDING_CLASSES)})
     rng = np.random.default_rng(1)
     documents = [vocabulary.units_of([b"w%d" % ((s + k) % 40) for k in range(n)] + [recurrent_model.END])
                  for s, n in zip(rng.integers(0, 40, 300), rng.integers(0, 60, 300))]
@@ -291,6 +300,22 @@ def test_document_scores(docs, texts):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
 
 
+def test_only_so_many_frequent_words_leave_the_executors(spark):
+    counts = spark.createDataFrame([(b"w%04d" % k, 1 + 9000 // (k + 1)) for k in range(3000)], "word binary, c long")
+    found = recurrent_model.frequent_words(counts, 500)
+    assert 450 < len(found) <= 500
+    assert found == [(b"w%04d" % k, 1 + 9000 // (k + 1)) for k in range(len(found))]
+    assert len(recurrent_model.frequent_words(counts, 3000)) == 3000 and recurrent_model.frequent_words(counts.limit(0)) == []
+
+
+def test_model_beats_word_frequencies_on_held_out_documents(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    gain, words = (recurrent_model.score_documents(docs, held_out).where("held_out")
+                   .agg(F.sum(F.expr("score - base_score")), F.sum("n_tokens")).first())
+    assert gain / words > 0.1
+
+
 def test_repeated_and_null_ids_are_scored_by_row(spark):
     rows = [(1, "alpha beta", "", "")] * 2 + [(None, "gamma", "", ""), (None, "alpha delta epsilon", "", "")]
     scored = recurrent_model.score_documents(spark.createDataFrame(rows, DOCS).coalesce(2), F.lit(False)).collect()
