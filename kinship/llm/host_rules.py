@@ -8,13 +8,17 @@ chance.  Hosts whose shrunken rate is high are suspect.  A suspect host does
 not condemn its documents; they have to pass a stricter limit on repetition, so
 clean ones stay.
 
-Texts full of symbols count as failures and go as well, unless their host fails
-far less often than all documents do: there, symbols are the way of writing
-(formulas, tables, code) and not a sign of junk.
+Texts full of symbols count as failures and go as well.  How many symbols are too
+many depends on the host: the limit rises as its rate falls below that of all
+documents.  On a good host symbols are the way of writing (formulas, tables,
+code), on a bad one they are a sign of junk.
+
+Repeated rows and ids are judged one by one; a null host has the usual limits.
 """
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,15 +28,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kinship.session import checkpoint_root
+from kinship.session import checkpoint_root, work_dir
 
 WINDOW = 8               # words of a repeated passage
 MIN_WORDS = 20
 MAX_REPEATED = 30        # percent of a text's words
 SUSPECT_RATE = 0.5       # shrunken failure rate from which a host is suspect
 STRICT_REPEATED = 15     # percent, for documents of suspect hosts
-MAX_SYMBOLS = 20         # symbols per 100 words, except on clean hosts
-CLEAN_SHARE = 0.5        # of the rate of all documents: hosts that fail less often are clean
+MAX_SYMBOLS = 20         # symbols per 100 words on a host that fails as often as all documents
+LEAST_SYMBOLS = 10       # the limit on the worst hosts
 SYMBOLS, SPACES = "#*$%&|<>", " \t\n\v\f\r"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _MIX = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, WINDOW + 1)], np.uint64).view(np.int64)
@@ -83,8 +87,8 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
 
 
-def _many_symbols() -> Column:
-    return 100 * F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words")
+def _many_symbols(limit: Column) -> Column:
+    return 100 * F.col("n_symbols") > limit * F.col("n_words")
 
 
 def _much_repeated() -> Column:
@@ -92,17 +96,18 @@ def _much_repeated() -> Column:
 
 
 def host_verdicts(measured: DataFrame, host: Column) -> DataFrame:
-    """(host, host_docs, host_rate, suspect, clean) for every host; a null host gets no row.
+    """(host, host_docs, host_rate, suspect, max_symbols) for every host; a null host gets no row.
 
     The prior's weight k solves  between-host variance = m (1 - m) / (k + 1)
     for the overall rate m, after taking out the variance that chance alone
     gives hosts of these sizes.
     """
-    checkpoint_root(measured.sparkSession)
-    hosts = (measured.where(host.isNotNull()).groupBy(host.alias("host"))
+    path = os.path.join(work_dir(measured.sparkSession, "host-rules"), "hosts")
+    (measured.where(host.isNotNull()).groupBy(host.alias("host"))
              .agg(F.count(F.lit(1)).alias("host_docs"),
-                  F.sum((base_failed() | _many_symbols()).cast("long")).alias("failed"))
-             .checkpoint())
+                  F.sum((base_failed() | _many_symbols(F.lit(MAX_SYMBOLS))).cast("long")).alias("failed"))
+             .write.parquet(path))
+    hosts = measured.sparkSession.read.parquet(path)  # its size is known, so Spark can spare documents a shuffle by host
     total = hosts.agg(F.sum("host_docs").alias("docs"), F.sum("failed").alias("failed"),
                       F.count(F.lit(1)).alias("hosts"),
                       F.sum(F.col("failed") * F.col("failed") / F.col("host_docs")).alias("squares")).first()
@@ -111,23 +116,23 @@ def host_verdicts(measured: DataFrame, host: Column) -> DataFrame:
     between = (total.squares or 0) / (total.docs or 1) - rate ** 2 - chance * total.hosts / (total.docs or 1)
     weight = min(1e6, max(1.0, chance / between - 1)) if between > 0 else 1e6
     shrunken = (F.col("failed") + rate * weight) / (F.col("host_docs") + weight)
-    suspect = shrunken > SUSPECT_RATE
-    return hosts.select("host", "host_docs", shrunken.alias("host_rate"), suspect.alias("suspect"),
-                        (~suspect & (shrunken < CLEAN_SHARE * rate)).alias("clean"))
+    usual = F.lit(float(MAX_SYMBOLS))
+    limit = F.greatest(F.lit(float(LEAST_SYMBOLS)), F.coalesce(F.try_divide(usual * rate, shrunken), usual))
+    return hosts.select("host", "host_docs", shrunken.alias("host_rate"), (shrunken > SUSPECT_RATE).alias("suspect"),
+                        limit.alias("max_symbols"))
 
 
 def judge(measured: DataFrame, host_col: str = "source") -> DataFrame:
     """Add base_failed, host_rate, suspect and kept to a result of ``measure``.
 
     Documents that pass the fixed rules are kept, unless they have too many
-    symbols and no clean host, or a suspect host and too much repetition.
+    symbols for their host, or a suspect host and too much repetition.
     """
     host = F.col("row")[host_col]
-    verdicts = host_verdicts(measured, host).drop("host_docs")
-    joined = measured.join(verdicts, host == F.col("host"), "left").drop("host")
-    suspect, clean = (F.coalesce(verdict, F.lit(False)) for verdict in ("suspect", "clean"))
-    kept = ~base_failed() & ~(suspect & _much_repeated()) & (clean | ~_many_symbols())
-    return joined.withColumns({"base_failed": base_failed(), "suspect": suspect, "kept": kept}).drop("clean")
+    joined = measured.join(host_verdicts(measured, host).drop("host_docs"), host == F.col("host"), "left").drop("host")
+    suspect, limit = F.coalesce("suspect", F.lit(False)), F.coalesce("max_symbols", F.lit(float(MAX_SYMBOLS)))
+    kept = ~base_failed() & ~(suspect & _much_repeated()) & ~_many_symbols(limit)
+    return joined.withColumns({"base_failed": base_failed(), "suspect": suspect, "kept": kept}).drop("max_symbols")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:

@@ -195,6 +195,31 @@ def test_only_symbols_make_a_host_suspect(spark):
     assert found[0] == (True, False) and found[100] == (False, True)
 
 
+def test_host_rates_and_verdicts_equal_plain_version(spark):
+    rng, rows = random.Random(4), []
+    for host, (size, junk) in enumerate([(400, 0.02), (300, 0.1), (200, 0.4), (12, 0.5), (3, 1.0), (1, 0.0)]):
+        for _ in range(size):
+            marks = rng.choice((0, 3, 8, 11, 14, 19, 25, 60)) if rng.random() < 0.5 else 0
+            text = "two words" if rng.random() < junk else sentences(100 - marks, len(rows)) + " #" * marks
+            rows.append((len(rows), text, f"host{host}", ""))
+    fails = {i: len(text.split()) < 20 for i, text, *_ in rows}
+    marks = {i: (text.count("#"), len(text.split())) for i, text, *_ in rows}
+    failed, size = Counter(), Counter(host for _, _, host, _ in rows)
+    for i, _, host, _ in rows:
+        failed[host] += fails[i] or 100 * marks[i][0] > 20 * marks[i][1]
+    n, rate = len(rows), sum(failed.values()) / len(rows)
+    between = sum(failed[h] ** 2 / size[h] for h in size) / n - rate ** 2 - rate * (1 - rate) * len(size) / n
+    weight = max(1.0, rate * (1 - rate) / between - 1)
+    host_rate = {h: (failed[h] + rate * weight) / (size[h] + weight) for h in size}
+    want = {i: not fails[i] and 100 * marks[i][0] <= max(10, 20 * rate / host_rate[host]) * marks[i][1]
+            for i, _, host, _ in rows}
+    found = {r.doc_id: r for r in host_rules.document_verdicts(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {i: r.kept for i, r in found.items()} == want
+    assert all(r.host_rate == pytest.approx(host_rate[rows[i][2]]) for i, r in found.items())
+    usual = {i: not fails[i] and 100 * marks[i][0] <= 20 * marks[i][1] for i in want}
+    assert any(want[i] > usual[i] for i in want) and any(want[i] < usual[i] for i in want)  # hosts decide, both ways
+
+
 def test_page_text(spark):
     page = ("<title>t</title><nav><a>menu</a></nav><article><h1>A &amp; B</h1><p>one\n two<br>three<p>four</article>"
             "<div class='ad'>buy</div><footer>f")
