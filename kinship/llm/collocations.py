@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ COVERED = 50           # percent of a phrase's occurrences inside a longer one,
 TOP = 2000             # phrases reported for each language
 FILTER_BITS = 26       # log2 of the bits of the bitmap of frequent parts
 CHUNK_BYTES = 1 << 21  # text handled at once
-HELD_ROWS = 1 << 20    # rows that a task adds up before it passes them on
+HELD_ROWS = 1 << 19    # rows that a task adds up before it passes them on
 SENT_ROWS = 1 << 16    # rows that it passes on at once
 
 WORD = r"[^ \t.,;:!?\n\x0B\f\r]+"
@@ -130,13 +131,12 @@ class Words:
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """The rows of a batch with their words, about CHUNK_BYTES of text at a time."""
-    texts = [t.encode() for t in batch.column("text").to_pylist()]
-    group = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)]
+    group = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64) // CHUNK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             rows = batch.slice(a, b - a)
-            yield rows, Words(texts[a:b], rows.column("lang_key").to_numpy())
+            yield rows, Words([t.encode() for t in rows.column("text").to_pylist()], rows.column("lang_key").to_numpy())
 
 
 def _add_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:

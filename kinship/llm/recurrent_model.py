@@ -38,6 +38,7 @@ KNOWN_WORDS = 65_536  # frequent words at most, whose counts every task gets
 CLASS_SIZE, WORD_CLASSES, ENDING_CLASSES = 64, 24, 72
 GROUPS = 8            # of classes, all of the same size
 STATE, LANES, WINDOW = 16, 512, 16
+SCORED = 64  # words of a window where nothing is learnt; the result is the same for any
 ROUNDS, RATE = 3, 0.1
 CHUNK_TOKENS = 1 << 22
 CACHED = 2_048  # words whose probabilities are worked out at once: they fit a processor's cache
@@ -182,7 +183,7 @@ def _gradients(w: dict, kept: list, units: np.ndarray, first: np.ndarray, back:
     grads["input"][flat[order[starts]]] += np.add.reduceat(inputs[order], starts)
 
 
-def _windows(documents: list[np.ndarray]) -> Iterator[tuple]:
+def _windows(documents: list[np.ndarray], width: int) -> Iterator[tuple]:
     """Windows over LANES streams of whole documents: (lanes, units before, units, starts, documents, valid)."""
     lanes = [(0, k, []) for k in range(min(LANES, len(documents)))]
     for i in sorted(range(len(documents)), key=lambda i: -len(documents[i])):
@@ -200,20 +201,20 @@ def _windows(documents: list[np.ndarray]) -> Iterator[tuple]:
         before[first] = 0  # END
         streams.append(np.stack((before, target, first, np.repeat(own, sizes))).astype(np.int32))
     lengths = np.array([s.shape[1] for s in streams])
-    for start in range(0, int(lengths[0]), WINDOW):
+    for start in range(0, int(lengths[0]), width):
         active = int(np.count_nonzero(lengths > start))
-        block = np.zeros((4, WINDOW, active), np.int32)
+        block = np.zeros((4, width, active), np.int32)
         for lane in range(active):
-            part = streams[lane][:, start:start + WINDOW]
+            part = streams[lane][:, start:start + width]
             block[:, :part.shape[1], lane] = part
-        valid = np.arange(start, start + WINDOW)[:, None] < lengths[:active]
+        valid = np.arange(start, start + width)[:, None] < lengths[:active]
         yield active, block[0], block[1], block[2] > 0, block[3], valid
 
 
 def train(weights: dict, documents: list[np.ndarray], memory: dict) -> None:
     """One pass of truncated backpropagation over documents of units; changes weights and the step memory."""
     state = np.zeros((LANES, STATE), np.float32)
-    for active, before, target, first, _, valid in _windows(documents):
+    for active, before, target, first, _, valid in _windows(documents, WINDOW):
         state, kept = _step_through(weights, state[:active], before, first)
         grads = {k: np.zeros_like(v) for k, v in weights.items()}
         states = np.stack([k[3] for k in kept])
@@ -230,7 +231,7 @@ def train(weights: dict, documents: list[np.ndarray], memory: dict) -> None:
 def log_likelihoods(weights: dict, documents: list[np.ndarray]) -> np.ndarray:
     """log10 probability of each document's units."""
     total, state = np.zeros(len(documents)), np.zeros((LANES, STATE), np.float32)
-    for active, before, target, first, doc, valid in _windows(documents):
+    for active, before, target, first, doc, valid in _windows(documents, SCORED):
         state, kept = _step_through(weights, state[:active], before, first)
         logp, _ = _outputs(weights, np.stack([k[3] for k in kept])[valid], target[valid])
         total += np.bincount(doc[valid], logp, len(documents))
