@@ -11,7 +11,7 @@ from kinship.operators import ages as ages_op
 from kinship.operators.skew import lookup_join
 from kinship.operators.topk import top_k, top_k_per_group
 from kinship.plans import common
-from kinship.sources.lines import parse_score_lines
+from kinship.sources.lines import parse_score_lines, text_lines
 from kinship.sources.sinks import float_text, key_value_line, write_lines
 
 
@@ -99,6 +99,27 @@ def save_top_user_details(spark: SparkSession, base: str, out: str) -> None:
     write_lines(d, key_value_line("key", "field_1", "address", float_text("score")), out)
 
 
+def save_average_friend_age(spark: SparkSession, base: str, out: str, as_of=None) -> None:
+    """Write ``user_id<TAB>average`` lines, the average as a 32-bit float."""
+    write_lines(average_friend_age(spark, base, as_of), key_value_line("user_id", float_text("avg_age")), out)
+
+
+def friend_age_changes(spark: SparkSession, base: str, as_of=None, earlier: str | None = None) -> DataFrame:
+    """key, old_score, new_score, status: average friend ages now against an earlier run.
+
+    ``earlier`` is a folder of ``key<TAB>average`` text lines, such as
+    ``save_average_friend_age`` writes; without it, the ``score_lines`` table
+    holds the earlier result.  Status is new, gone, same (as 32-bit floats) or changed.
+    """
+    lines = text_lines(spark, earlier) if earlier else common.score_lines(spark, base)
+    old = (parse_score_lines(lines).where("score is not null").groupBy("key")
+           .agg(F.max_by("score", "line_id").alias("old_score")))
+    new = average_friend_age(spark, base, as_of).select(F.col("user_id").alias("key"), F.col("avg_age").alias("new_score"))
+    status = (F.when(F.col("old_score").isNull(), "new").when(F.col("new_score").isNull(), "gone")
+              .when(F.col("old_score").cast("float") == F.col("new_score").cast("float"), "same").otherwise("changed"))
+    return old.join(new, "key", "full").select("key", "old_score", "new_score", status.alias("status"))
+
+
 def oldest_friend(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """user_id, friend_id, age: each user's oldest listed friend with a readable birth date."""
     c = _contributions(spark, base, as_of).where("valid")

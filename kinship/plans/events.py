@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinship.operators import events as E
@@ -62,6 +62,29 @@ def daily_active_users_by_client(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_users"), F.sum("n").cast("long").alias("n_events"))
 
 
+def weekly_retention(spark: SparkSession, base: str) -> DataFrame:
+    """cohort_week, weeks_after, n_users, n_active, share: who comes back how many weeks after their first.
+
+    Weeks start on Monday, in UTC.  Every cohort has a row for each week up to
+    the last one with an event, also for weeks in which nobody was active.
+    """
+    week = F.floor((F.unix_date(E.utc_day("event_time")) - 4) / 7)  # day 4 after 1970-01-01 is a Monday
+    users = (common.friend_events(spark, base).groupBy("user_id")
+             .agg(F.min(week).alias("cohort"), F.collect_set(week).alias("weeks")))  # a set holds a number a week
+    active = (users.select("cohort", F.explode("weeks").alias("week"))
+              .groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("n")))
+    cohorts = active.groupBy("cohort").agg(F.map_from_entries(F.collect_list(F.struct("week", "n"))).alias("active"),
+                                           F.max("week").alias("last"))
+    last = F.max("last").over(Window.partitionBy(F.lit(0)))  # a row for each week in all
+    grid = cohorts.withColumn("end", last).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("end") - F.col("cohort"))).alias("k"))
+    n_users, n_active = F.get("counts", 0), F.get("counts", 1)
+    counts = F.array(*(F.coalesce(F.try_element_at("active", F.col("cohort") + k), F.lit(0)) for k in (F.lit(0), F.col("k"))))
+    return grid.withColumn("counts", counts).select(
+        F.date_from_unix_date((F.col("cohort") * 7 + 4).cast("int")).alias("cohort_week"),
+        F.col("k").cast("int").alias("weeks_after"), n_users.alias("n_users"), n_active.alias("n_active"),
+        (n_active / n_users).alias("share"))
+
+
 def approx_daily_active_users(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:
     """day, n_users_est: HyperLogLog estimate of distinct acting users per UTC day.
 

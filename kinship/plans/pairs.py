@@ -70,6 +70,22 @@ def mutual_friends_report(spark: SparkSession, base: str, a: str = "3", b: str =
     return both.select(F.inline(F.array(*own, pair))).where("value is not null")
 
 
+def friend_zips_report(spark: SparkSession, base: str, a: str = "3", b: str = "25") -> DataFrame:
+    """pos, friend_id, zip for every profiled element of a's list followed by b's, when both have one."""
+    def list_of(user: str) -> Column:
+        return F.max(F.when(F.col("user_id") == user, F.col("friends")))
+
+    both = _two_lists(spark, base, a, b).agg(P.combined_of(list_of(a), list_of(b)).alias("combined"))
+    elements = both.select(F.posexplode("combined").alias("pos", "friend_id"))
+    zips = common.current_profiles(spark, base).select(F.col("user_id").alias("friend_id"), "zip")
+    return elements.join(zips, "friend_id").select("pos", "friend_id", "zip")
+
+
+def save_friend_zips_report(spark: SparkSession, base: str, out: str, a: str, b: str) -> None:
+    """Write ``friend_id<TAB>zip`` lines in list order; a null zip as ''."""
+    write_lines(friend_zips_report(spark, base, a, b), key_value_line("friend_id", "zip"), out, order_by=[F.col("pos")])
+
+
 def pair_combined_friends_report(spark: SparkSession, base: str, a: str = "3",
                                  b: str = "25") -> DataFrame:
     """One ``a b -> [a's list, b's list]`` row when both users have a list."""

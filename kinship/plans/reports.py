@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinship.functions.dates import age_on, as_of_date, birth_date_is_valid, lenient_birth_date
+from kinship.operators import lists as lists_op
 from kinship.plans import common
 from kinship.sources.lines import parse_friend_lines
 from kinship.sources.sinks import key_value_line, write_lines
@@ -38,6 +40,28 @@ def save_zip_directory(spark: SparkSession, base: str, out: str) -> None:
                 order_by=[F.col("user_id")])
 
 
+def user_overview(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """One row per user with a profile or a friend list: profile, age, friend counts and activity."""
+    profiles = common.current_profiles(spark, base).select(
+        "user_id", F.col("field_1").alias("first_name"), "zip",
+        F.when(birth_date_is_valid("birth_raw"), age_on(lenient_birth_date("birth_raw"), as_of_date(as_of))).alias("age"))
+    lists = common.current_lists(spark, base)
+    friends = lists_op.distinct_friends(lists).select("user_id", F.size("nbrs").cast("long").alias("n_friends"))
+    listers = (lists_op.edges_from_lists(lists).groupBy(F.col("friend_id").alias("user_id"))
+               .agg(F.count(F.lit(1)).alias("n_listers")))
+    activity = common.friend_events(spark, base).groupBy("user_id").agg(
+        F.count_distinct("event_id").alias("n_events"), F.max("event_time").alias("last_event"))
+    return (profiles.join(friends, "user_id", "full").join(listers, "user_id", "left").join(activity, "user_id", "left")
+            .select("user_id", "first_name", "zip", F.col("age").cast("int").alias("age"), "n_friends",
+                    F.coalesce("n_listers", F.lit(0)).alias("n_listers"),
+                    F.coalesce("n_events", F.lit(0)).alias("n_events"), "last_event"))
+
+
+def save_user_overview(spark: SparkSession, base: str, path: str, as_of=None) -> None:
+    """Write the overview as Parquet into a new folder, for look-ups and dashboards."""
+    user_overview(spark, base, as_of).write.mode("errorifexists").parquet(path)
+
+
 # Exact results as DuckDB statements.
 USERS_WITH_FRIENDS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body="""
 SELECT DISTINCT user_id, 1 AS marker FROM fl WHERE n_fields > 1""")

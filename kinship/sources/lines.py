@@ -21,6 +21,7 @@ Line formats:
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def text_lines(spark: SparkSession, path: str, landed_at: str | None = None) -> DataFrame:
     """Read landed text files into the raw line layout.
 
+    Only LF ends a line, so a trailing CR and all other text stay as they landed.
     ``line_no`` is the exact 1-based line number inside each file, computed
     without pulling a file into one task: rows are numbered within each input
     split, each split's offset is the running count of the splits before it
@@ -50,7 +52,7 @@ def text_lines(spark: SparkSession, path: str, landed_at: str | None = None) ->
     file's modification time.
     """
     raw = (
-        spark.read.format("text").load(path)
+        spark.read.format("text").option("lineSep", "\n").load(path)
         .select(
             F.col("value").alias("line"),
             F.input_file_name().alias("source_file"),
@@ -78,6 +80,19 @@ def text_lines(spark: SparkSession, path: str, landed_at: str | None = None) ->
     )
 
 
+def import_landed_text(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """The lines of several landed text folders, given as {name: path}, with the folder's name in front."""
+    parts = [text_lines(spark, path).select(F.lit(name).alias("folder"), *ORIGIN_COLUMNS, "line")
+             for name, path in folders.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def save_landed_text(spark: SparkSession, folders: dict[str, str], base: str) -> None:
+    """Write text folders, given as {table: path}, as the raw tables ``<base>/<table>.parquet`` that all jobs read."""
+    for table, path in folders.items():
+        text_lines(spark, path).write.mode("errorifexists").parquet(os.path.join(base, f"{table}.parquet"))
+
+
 def parse_friend_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse ``user_id<TAB>list`` lines.
 
