@@ -8,8 +8,8 @@ carried in the rows (delivery order or event time), not the batch number.
 That merge is a maximum, so it is commutative and idempotent: files applied
 late, twice or out of order give the same table.
 
-``compact`` folds the log into a snapshot folder that later reads start
-from, so reads stay proportional to the table rather than to its history.
+``compact`` writes the current table as a snapshot into a folder of its own,
+for readers that need no history.  The log itself stays as it is.
 """
 
 from __future__ import annotations

@@ -36,12 +36,13 @@ PROFILE_LOG_SCHEMA = ("user_id string, field_1 string, address string, state str
 PAIR_LOG_SCHEMA = ("user_id string, friend_id string, exists boolean, since timestamp, "
                    "last_time timestamp, last_id bigint")
 HOUR_LOG_SCHEMA = "window_start timestamp, action string, user_id string, event_id bigint"
+MAX_FILES = 1_000  # new files of one micro-batch; results are the same for any number
 QUARANTINE_SCHEMA = ("line_id bigint, user_id string, n_fields int, line string, "
                      "source_file string, line_no int")
 
 
 def table_stream(spark: SparkSession, table_path: str, schema: str,
-                 max_files: int = 1) -> DataFrame:
+                 max_files: int = MAX_FILES) -> DataFrame:
     """Stream the Parquet files of a landing folder, including nested folders
     such as ``batch=07/part-00000``; ``table_path`` may name a folder or a
     file pattern inside one (``<folder>/<name>.parquet``)."""
@@ -70,12 +71,13 @@ def _run(writer, checkpoint: str, once: bool = True) -> None:
         query.awaitTermination()
 
 
-def dedup_events(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
+def dedup_events(spark: SparkSession, source: str, state_dir: str | None = None,
+                 max_files: int = MAX_FILES) -> DataFrame:
     """Append every event once; copies (same event_id) are dropped however
     late they arrive.  Files may land in any order, so no event is ever too
     late: the ids already seen all stay in the streaming state store."""
     checkpoint, table = _dirs(spark, "dedup_events", state_dir)
-    ev = table_stream(spark, source, EVENT_SCHEMA)
+    ev = table_stream(spark, source, EVENT_SCHEMA, max_files)
     unique = ev.dropDuplicates(["event_id"])
     _run(unique.writeStream.format("parquet").option("path", table).outputMode("append"),
          checkpoint)
@@ -83,18 +85,20 @@ def dedup_events(spark: SparkSession, source: str, state_dir: str | None = None)
 
 
 def users_with_friends_incremental(spark: SparkSession, source: str,
-                                   state_dir: str | None = None) -> DataFrame:
+                                   state_dir: str | None = None,
+                                   max_files: int = MAX_FILES) -> DataFrame:
     """Append each user id the first time a line with a friend list names it.
     The set of ids already seen lives in the streaming state store."""
     checkpoint, table = _dirs(spark, "users_with_friends", state_dir)
-    lines = table_stream(spark, source, LINE_SCHEMA)
+    lines = table_stream(spark, source, LINE_SCHEMA, max_files)
     firsts = users_with_friends_from(lines).dropDuplicates(["user_id"])
     _run(firsts.writeStream.format("parquet").option("path", table).outputMode("append"),
          checkpoint)
     return spark.read.schema("user_id string, marker int").parquet(table)
 
 
-def load_friend_lists(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
+def load_friend_lists(spark: SparkSession, source: str, state_dir: str | None = None,
+                      max_files: int = MAX_FILES) -> DataFrame:
     """Upsert current friend lists from landing files; quarantine malformed lines."""
     checkpoint, table = _dirs(spark, "friend_lists", state_dir)
     quarantine = table + "_quarantine"
@@ -108,7 +112,7 @@ def load_friend_lists(spark: SparkSession, source: str, state_dir: str | None =
         latest = latest_per_key(good, ["user_id"], ["friends", "line_id", *DELIVERY_ORDER])
         changelog.write_batch(latest, table, batch_id)
 
-    lines = table_stream(spark, source, LINE_SCHEMA)
+    lines = table_stream(spark, source, LINE_SCHEMA, max_files)
     _run(lines.writeStream.foreachBatch(apply), checkpoint)
     cur = changelog.current(spark, table, LIST_LOG_SCHEMA, ["user_id"], ["friends", "line_id"],
                             DELIVERY_ORDER)
@@ -116,7 +120,8 @@ def load_friend_lists(spark: SparkSession, source: str, state_dir: str | None =
                       "line_id")
 
 
-def load_profiles(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
+def load_profiles(spark: SparkSession, source: str, state_dir: str | None = None,
+                  max_files: int = MAX_FILES) -> DataFrame:
     """Upsert current profiles from landing files; empty lines are skipped."""
     checkpoint, table = _dirs(spark, "profiles", state_dir)
     payload = ["field_1", "address", "state", "zip", "birth_raw", "line_id"]
@@ -126,7 +131,7 @@ def load_profiles(spark: SparkSession, source: str, state_dir: str | None = None
         latest = latest_per_key(parsed, ["user_id"], [*payload, *DELIVERY_ORDER])
         changelog.write_batch(latest, table, batch_id)
 
-    lines = table_stream(spark, source, LINE_SCHEMA)
+    lines = table_stream(spark, source, LINE_SCHEMA, max_files)
     _run(lines.writeStream.foreachBatch(apply), checkpoint)
     return changelog.current(spark, table, PROFILE_LOG_SCHEMA, ["user_id"], payload,
                              DELIVERY_ORDER)
@@ -135,7 +140,8 @@ def load_profiles(spark: SparkSession, source: str, state_dir: str | None = None
 FOLLOWER_BUCKETS = 64
 
 
-def pair_states(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
+def pair_states(spark: SparkSession, source: str, state_dir: str | None = None,
+                max_files: int = MAX_FILES) -> DataFrame:
     """Keep the latest valid event per directed pair; returns existing friendships.
 
     Each micro-batch reduces its events to one latest row per pair (map-side
@@ -177,7 +183,7 @@ def pair_states(spark: SparkSession, source: str, state_dir: str | None = None)
         (out.repartition("bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(counts_path))
 
-    ev = table_stream(spark, source, EVENT_SCHEMA)
+    ev = table_stream(spark, source, EVENT_SCHEMA, max_files)
     _run(ev.writeStream.foreachBatch(apply), checkpoint)
     try:
         log = spark.read.schema(PAIR_LOG_SCHEMA + ", bucket int, batch bigint").parquet(table)
@@ -211,7 +217,8 @@ def _hour_counts(facts: DataFrame) -> DataFrame:
 
 
 def hourly_changes_incremental(spark: SparkSession, source: str,
-                               state_dir: str | None = None) -> DataFrame:
+                               state_dir: str | None = None,
+                               max_files: int = MAX_FILES) -> DataFrame:
     """Hourly add/remove counts that accept late events into their own hour.
 
     Each micro-batch writes its valid (hour, action, user, event) rows into
@@ -244,7 +251,7 @@ def hourly_changes_incremental(spark: SparkSession, source: str,
         (_hour_counts(facts).repartition("day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(counts_path))
 
-    ev = table_stream(spark, source, EVENT_SCHEMA)
+    ev = table_stream(spark, source, EVENT_SCHEMA, max_files)
     _run(ev.writeStream.foreachBatch(apply), checkpoint)
     schema = "window_start timestamp, action string, n_events bigint, n_users bigint, day date"
     try:
