@@ -102,18 +102,24 @@ def initial_weights(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
     return weights
 
 
+def _bounded(layers: np.ndarray) -> np.ndarray:
+    """The same softmax layers with biases shifted down where a logit could be so large that it overflows.
+
+    States lie within -1 and 1, which bounds the logits; a softmax does not change when all of them are shifted.
+    """
+    most = (np.abs(layers[:, :-1]).sum(1) + layers[:, -1]).max(1, keepdims=True)
+    layers = layers.copy()
+    layers[:, -1] -= np.maximum(np.float32(0), most - np.float32(60))
+    return layers
+
+
 def _layer(states: np.ndarray, matrix: np.ndarray, target: np.ndarray, grads: np.ndarray | None):
     """Softmax over one set of choices: natural log of each target's probability, and the gradients of the states.
 
-    ``states`` end in a column of ones.  They lie within -1 and 1, which bounds
-    the logits; a softmax does not change when all of them are shifted, so
-    large ones can't overflow.
+    ``states`` end in a column of ones, ``matrix`` is one of ``_bounded``.
     """
-    bound = np.abs(matrix[:-1]).sum(0) + matrix[-1]
-    shifted = matrix.copy()
-    shifted[-1] -= max(np.float32(0), bound.max() - np.float32(60))
     rows = np.arange(len(target))
-    p = states @ shifted
+    p = states @ matrix
     np.exp(p, out=p)
     total = p @ np.ones(p.shape[1], np.float32) + np.float32(1e-30)
     logp = np.log(p[rows, target] / total + np.float32(1e-30))
@@ -137,11 +143,11 @@ def _outputs(w: dict, states: np.ndarray, target: np.ndarray, grads: dict | None
     group, in_group = np.divmod(klass, w["class"].shape[2])
     for name, parent, choice in (("group", np.zeros_like(klass), group), ("class", group, in_group),
                                  ("word", klass, target[order] % CLASS_SIZE)):
-        edges = np.searchsorted(parent, np.arange(len(w[name]) + 1)).tolist()
+        layers, edges = _bounded(w[name]), np.searchsorted(parent, np.arange(len(w[name]) + 1)).tolist()
         for k, (first, last) in enumerate(zip(edges, edges[1:])):
             for a in range(first, last, CACHED):
                 b = min(a + CACHED, last)
-                own, more = _layer(with_ones[a:b], w[name][k], choice[a:b], grads and grads[name][k])
+                own, more = _layer(with_ones[a:b], layers[k], choice[a:b], grads and grads[name][k])
                 logp[a:b] += own
                 if grads:
                     back[a:b] += more
