@@ -19,7 +19,6 @@ id count as one document; a null id is smaller than any other.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
