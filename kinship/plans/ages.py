@@ -30,6 +30,29 @@ def average_friend_age(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return ages_op.average_friend_age(_contributions(spark, base, as_of))
 
 
+def birthday_reminders(spark: SparkSession, base: str, as_of=None, days: int = 7) -> DataFrame:
+    """user_id, friend_id, first_name, birthday, turning for friends' birthdays in the ``days`` days from ``as_of``.
+
+    Those born on 29 February have their birthday on 1 March in other years.
+    Profiles are narrowed to these days before they meet the friend lists.
+    """
+    if not 1 <= days <= 365:
+        raise ValueError("days must be from 1 to 365, so that nobody has two birthdays")
+    start, born = as_of_date(as_of), F.col("birth_date")
+
+    def in_year(year):
+        return F.date_add(F.make_date(year, F.month(born), F.lit(1)), F.dayofmonth(born) - 1)
+
+    soonest = F.when(in_year(F.year(start)) >= start, in_year(F.year(start))).otherwise(in_year(F.year(start) + 1))
+    celebrated = (common.current_profiles(spark, base)
+                  .select(F.col("user_id").alias("friend_id"), F.col("field_1").alias("first_name"),
+                          lenient_birth_date("birth_raw").alias("birth_date"))
+                  .withColumn("birthday", soonest).withColumn("turning", F.year("birthday") - F.year(born))
+                  .where((F.col("birthday") < F.date_add(start, days)) & (F.col("turning") >= 1)))
+    return lookup_join(common.edges(spark, base), celebrated, "friend_id").select(
+        "user_id", "friend_id", "first_name", "birthday", "turning")
+
+
 def average_age_by_first_name(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """key, n_users, score: mean age per value of profile field 1."""
     profiles = common.current_profiles(spark, base)

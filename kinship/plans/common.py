@@ -30,6 +30,10 @@ def friend_events(spark: SparkSession, base: str) -> DataFrame:
     return load_table(spark, base, "friend_events")
 
 
+def friend_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    return load_table(spark, base, "friend_snapshots")
+
+
 def current_lists(spark: SparkSession, base: str) -> DataFrame:
     """One current friend list per user."""
     return lists_op.current_friend_lists(friend_lines(spark, base))

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinship.functions.dates import age_on, as_of_date, birth_date_is_valid, lenient_birth_date
+from kinship.functions.names import name_words
 from kinship.operators import lists as lists_op
+from kinship.operators.graph import in_degrees
+from kinship.operators.latest import DELIVERY_ORDER, latest_per_key
 from kinship.plans import common
-from kinship.sources.lines import parse_friend_lines
+from kinship.sources.lines import parse_friend_lines, parse_profile_lines
 from kinship.sources.sinks import key_value_line, write_lines
 
 
@@ -62,6 +65,19 @@ def save_user_overview(spark: SparkSession, base: str, path: str, as_of=None) ->
     user_overview(spark, base, as_of).write.mode("errorifexists").parquet(path)
 
 
+def people_search_index(spark: SparkSession, base: str) -> DataFrame:
+    """term, n_users, user_ids: for every word in a name, all users who carry it, those in most friend lists first."""
+    lines = parse_profile_lines(common.profile_lines(spark, base).where("line != ''"), keep=DELIVERY_ORDER,
+                                positions={"user_id": 0, "first_name": 1, "last_name": 2})
+    names = latest_per_key(lines, ["user_id"], ["first_name", "last_name"])
+    listers = in_degrees(common.edges(spark, base)).withColumnRenamed("friend_id", "user_id")
+    words = (names.select("user_id", F.explode(name_words("first_name", "last_name")).alias("term"))
+             .join(listers, "user_id", "left"))
+    order = F.struct((-F.coalesce("n_listers", F.lit(0))).alias("listers"), "user_id")
+    return (words.groupBy("term").agg(F.sort_array(F.collect_list(order))["user_id"].alias("user_ids"))
+            .select("term", F.size("user_ids").cast("long").alias("n_users"), "user_ids"))
+
+
 # Exact results as DuckDB statements.
 USERS_WITH_FRIENDS_SQL = common.with_ctes(common.FRIEND_LISTS_SQL, body="""
 SELECT DISTINCT user_id, 1 AS marker FROM fl WHERE n_fields > 1""")

@@ -9,6 +9,7 @@ from kinship.session import build_session
 LINE_SCHEMA = "line_id bigint, source_file string, line_no int, landed_at timestamp, line string"
 EVENT_SCHEMA = ("event_id bigint, user_id string, friend_id string, action string, "
                 "event_time timestamp, received_at timestamp, client string")
+SNAPSHOT_SCHEMA = "snapshot_row bigint, taken_at timestamp, user_id string, friends array<string>"
 PAIR_SCHEMA = "request_id bigint, user_a string, user_b string, requested_at timestamp"
 
 
@@ -37,7 +38,8 @@ def write_tables(spark, folder, **tables):
     """Write {name: (rows, schema)} as <folder>/<name>.parquet and return folder."""
     defaults = {"friend_lists": ([], LINE_SCHEMA), "profile_lines": ([], LINE_SCHEMA),
                 "score_lines": ([], "line_id bigint, source_file string, line string"),
-                "pair_requests": ([], PAIR_SCHEMA), "friend_events": ([], EVENT_SCHEMA)}
+                "pair_requests": ([], PAIR_SCHEMA), "friend_events": ([], EVENT_SCHEMA),
+                "friend_snapshots": ([], SNAPSHOT_SCHEMA)}
     defaults.update(tables)
     for name, (rows, schema) in defaults.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(
