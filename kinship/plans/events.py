@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from kinship.operators import events as E
 from kinship.operators.topk import top_k_per_group
 from kinship.plans import common
 from kinship.sources.sinks import write_lines
+from kinship.streaming import changelog
+
+EVENT_STORE_SCHEMA = "event_id bigint, user_id string, friend_id string, action string, event_time timestamp"
 
 
 def friendship_state_from_events(spark: SparkSession, base: str) -> DataFrame:
@@ -40,6 +45,20 @@ def save_late_events(spark: SparkSession, base: str, path: str, max_delay_second
     late_event_report(spark, base, max_delay_seconds).write.mode("errorifexists").parquet(path)
 
 
+def add_events(store: str, batch: int, events: DataFrame) -> None:
+    """Merge change events into a store, in any order; adding events again changes nothing."""
+    valid = E.unique_events(E.valid_pair_events(events)).select("event_id", "user_id", "friend_id", "action", "event_time")
+    changelog.write_batch(valid, os.path.join(store, "events"), batch)
+
+
+def stored_friendship_state(spark: SparkSession, store: str) -> DataFrame:
+    """The friendships that hold by all events added to the store: a later event replaces its pair's state.
+
+    The store keeps the events, because the number of a pair's events must not count redelivered ones twice.
+    """
+    return E.friendship_state(changelog.read_log(spark, os.path.join(store, "events"), EVENT_STORE_SCHEMA))
+
+
 def save_friendship_state(spark: SparkSession, base: str, path: str) -> None:
     """Write the friendships that hold as Parquet into a new folder, one row per (user_id, friend_id)."""
     friendship_state_from_events(spark, base).write.mode("errorifexists").parquet(path)

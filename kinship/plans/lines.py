@@ -39,7 +39,7 @@ def current_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 def friend_line_status(lines: DataFrame) -> DataFrame:
     """Parsed friend lines with a status: ok, no_list or extra_fields."""
-    parsed = src.parse_friend_lines(lines, keep=["line", "source_file", "line_no"])
+    parsed = src.parse_friend_lines(lines, keep=["line", "source_file", "line_no", "landed_at"])
     n = F.col("n_fields")
     status = F.when(n == 2, "ok").when(n > 2, "extra_fields").otherwise("no_list")
     return parsed.withColumn("status", status)
@@ -53,7 +53,7 @@ def validate_friend_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def profile_line_status(lines: DataFrame) -> DataFrame:
     """Parsed profile lines with a status: empty, short, bad_birth_date or ok."""
-    parsed = src.parse_profile_lines(lines, keep=["line", "source_file", "line_no"])
+    parsed = src.parse_profile_lines(lines, keep=["line", "source_file", "line_no", "landed_at"])
     status = (F.when(F.col("line") == "", "empty")
               .when(F.col("n_fields") < 11, "short")
               .when(~birth_date_is_valid("birth_raw"), "bad_birth_date")
@@ -78,6 +78,15 @@ def write_quarantine(status: DataFrame, path: str) -> None:
     quarantine(status).write.mode("errorifexists").parquet(path)
 
 
+def save_checked_lines(status: DataFrame, table: str, quarantine_path: str) -> None:
+    """Part checked lines: usable ones become a raw table that all jobs read, the others are quarantined.
+
+    ``status`` comes from ``friend_line_status`` or ``profile_line_status``.
+    """
+    write_quarantine(status, quarantine_path)
+    status.where("status = 'ok'").select(*src.ORIGIN_COLUMNS, "line").write.mode("errorifexists").parquet(table)
+
+
 def duplicate_lines(lines: DataFrame, source: str) -> DataFrame:
     """source, line, n_copies, first_line_id for non-empty texts seen more than once."""
     first = F.min_by("line_id", F.struct(*DELIVERY_ORDER))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kinship import cli
 from kinship.operators import pairs as P
-from kinship.plans import ages, algorithms, common, erasure, events, friendships, graph, pairs, reports
+from kinship.operators.learn import predict_links
+from kinship.plans import ages, algorithms, common, erasure, events, friendships, graph, lines as line_jobs, pairs, reports
 from kinship.sources.lines import text_lines
 from tests.conftest import EVENT_SCHEMA, LINE_SCHEMA, PAIR_SCHEMA, line_rows, write_tables
 
@@ -241,3 +242,34 @@ def test_popular_requested_user_is_spread_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_event_store_takes_events_in_any_order_and_again(spark, base, tmp_path):
+    feed, store = common.friend_events(spark, base), str(tmp_path / "store")
+    want = rows_of(events.friendship_state_from_events(spark, base))
+    events.add_events(store, 0, feed.where("event_id % 2 = 0"))
+    assert rows_of(events.stored_friendship_state(spark, store)) != want
+    events.add_events(store, 1, feed.where("event_id % 3 > 0"))
+    events.add_events(store, 2, feed)
+    events.add_events(store, 2, feed)
+    assert rows_of(events.stored_friendship_state(spark, store)) == want
+
+
+@pytest.mark.parametrize("name,check", [("friend_lists", line_jobs.friend_line_status), ("profile_lines", line_jobs.profile_line_status)])
+def test_checked_lines_are_parted(spark, base, tmp_path, name, check):
+    lines, table, bad = common.load_table(spark, base, name), str(tmp_path / f"{name}.parquet"), str(tmp_path / "bad")
+    line_jobs.save_checked_lines(check(lines), table, bad)
+    usable, rest = common.load_table(spark, str(tmp_path), name), spark.read.parquet(bad)
+    assert rest.count() and rest.where("status = 'ok'").count() == 0
+    assert usable.columns == lines.columns and check(usable).where("status != 'ok'").count() == 0
+    columns = ["line_id", "source_file", "line_no", "line"]
+    assert rows_of(usable.select(columns).union(rest.select(columns))) == rows_of(lines.select(columns))
+
+
+def test_link_prediction_learns_from_friendships_that_lists_hold(spark):
+    rng = random.Random(1)
+    friends = {str(u): {str(u // 10 * 10 + i) for i in rng.sample(range(10), 5)} - {str(u)} for u in range(40)}
+    nbrs = spark.createDataFrame([(u, sorted(own)) for u, own in friends.items()], "user_id string, nbrs array<string>")
+    edges = nbrs.select("user_id", F.explode("nbrs").alias("friend_id"))
+    got = predict_links(nbrs, edges, edges.where("user_id % 2 = 0")).collect()
+    assert got and all(0 < r.score < 1 and r.candidate not in friends[r.user_id] | {r.user_id} for r in got)
