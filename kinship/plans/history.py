@@ -11,6 +11,7 @@ from kinship.operators import hubs
 from kinship.operators import snapshots as S
 from kinship.operators.latest import latest_per_key
 from kinship.plans import common
+from kinship.session import checkpoint_root
 from kinship.sources.lines import parse_profile_lines
 from kinship.streaming import changelog
 
@@ -84,9 +85,11 @@ def recommendation_backtest(spark: SparkSession, base: str, n: int = 10) -> Data
     def numbered(column: str):
         return F.concat_ws(":", "step", column).alias(column)
 
-    edges = (S.snapshot_pairs(snapshots).where(F.col("step") < F.size(moments) - 1)
-             .select(numbered("user_id"), numbered("friend_id")).distinct())
-    friends = edges.groupBy("user_id").agg(F.collect_list("friend_id").alias("nbrs"))
+    checkpoint_root(spark)
+    friends = (S.snapshot_pairs(snapshots).where(F.col("step") < F.size(moments) - 1)
+               .groupBy(numbered("user_id")).agg(F.collect_set(numbered("friend_id")).alias("nbrs"))
+               .checkpoint())  # recommending reads the lists many times
+    edges = friends.select("user_id", F.explode("nbrs").alias("friend_id"))
     offered = hubs.recommendations_exact(friends, edges, n).select("user_id", F.col("candidate").alias("friend_id"), "rank")
     added = (S.feed_changes(common.friend_events(spark, base), snapshots).where("added and step > 0")
              .withColumn("step", F.col("step") - 1)
