@@ -77,3 +77,13 @@ def test_hot_key_joins_run_no_job_beforehand(spark, data_dir):
 def test_two_user_report_reads_the_lists_once(spark, data_dir):
     text = plan_text(pairs.mutual_friends_report(spark, os.path.join(data_dir, "sf0.001")))
     assert text.count("FileScan") == 1
+
+
+def test_similar_users_broadcast_no_table_of_users(spark):
+    from kinship.operators.approx import similar_pairs
+
+    nbrs = spark.range(100).select(F.col("id").cast("string").alias("user_id"),
+                                   F.array(*[(F.col("id") % 50 + i).cast("string") for i in range(6)]).alias("nbrs"))
+    pairs = similar_pairs(nbrs)
+    assert "Broadcast" not in plan_text(pairs)
+    assert {("0", "50"), ("1", "51")} <= {(r["user_a"], r["user_b"]) for r in pairs.where("jaccard = 1").collect()}
