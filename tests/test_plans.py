@@ -87,3 +87,8 @@ def test_similar_users_broadcast_no_table_of_users(spark):
     pairs = similar_pairs(nbrs)
     assert "Broadcast" not in plan_text(pairs)
     assert {("0", "50"), ("1", "51")} <= {(r["user_a"], r["user_b"]) for r in pairs.where("jaccard = 1").collect()}
+
+
+def test_two_hop_reach_broadcasts_no_lists(spark, data_dir):
+    text = plan_text(graph.two_hop_reach(spark, os.path.join(data_dir, "sf0.01")))
+    assert "BroadcastExchange" not in text
