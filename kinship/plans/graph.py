@@ -76,19 +76,8 @@ def friend_recommendations(spark: SparkSession, base: str, n: int = 10) -> DataF
 
 
 def friend_recommendations_explained(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """user_id, rank, candidate, n_mutual, via: recommendations with all mutual friends behind each.
-
-    Candidates are chosen first.  Only for those are the user's friends looked
-    up among the candidate's listers, so hubs never expand into all paths.
-    """
-    best = friend_recommendations(spark, base, n).select("user_id", "rank", "candidate", "n_mutual")
-    steps = (best.join(common.neighbours(spark, base), "user_id")
-             .select("user_id", "rank", "candidate", "n_mutual", F.explode("nbrs").alias("friend"))
-             .withColumn("step", F.struct("friend", "candidate")))
-    known = common.edges(spark, base).select(F.struct(F.col("user_id").alias("friend"), F.col("friend_id").alias("candidate")).alias("step"))
-    return (lookup_join(steps, known, "step", "left_semi")
-            .groupBy("user_id", "rank", "candidate", "n_mutual")
-            .agg(F.array_sort(F.collect_list("friend")).alias("via")))
+    """user_id, rank, candidate, n_mutual, via: recommendations with all mutual friends behind each."""
+    return H.recommendations_explained(common.neighbours(spark, base), n)
 
 
 def triangle_counts(spark: SparkSession, base: str) -> DataFrame:
