@@ -89,6 +89,10 @@ def test_similar_users_broadcast_no_table_of_users(spark):
     assert {("0", "50"), ("1", "51")} <= {(r["user_a"], r["user_b"]) for r in pairs.where("jaccard = 1").collect()}
 
 
-def test_two_hop_reach_broadcasts_no_lists(spark, data_dir):
-    text = plan_text(graph.two_hop_reach(spark, os.path.join(data_dir, "sf0.01")))
-    assert "BroadcastExchange" not in text
+def test_two_hop_reach_broadcasts_no_lists(spark):
+    from kinship.operators.hubs import two_hop_reach_exact
+
+    lists = spark.createDataFrame([("a", ["b"]), ("b", ["a", "c"]), ("c", ["d"])], "user_id string, nbrs array<string>")
+    reach = two_hop_reach_exact(lists, lists)
+    assert "BroadcastExchange" not in plan_text(reach)
+    assert {tuple(r) for r in reach.collect()} == {("a", 1, 2), ("b", 2, 3), ("c", 1, 1)}
