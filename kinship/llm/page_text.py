@@ -189,15 +189,15 @@ def main_text(lines: list[tuple[str, str]], nearest: list[tuple[str, str]]) -> s
 
 
 def _own_lines(lines: list[tuple[str, str]]) -> list[str]:
-    """What tells a page from its copies: the lines that differencing is about, and wrapped articles."""
-    return [text for text, region in lines if region in (OPEN, WRAPPED)]
+    """What tells a page from its copies: all lines outside frame elements."""
+    return [text for text, region in lines if region != FRAMED]
 
 
 def _with_nearest(pages: Iterator[tuple]) -> Iterator[tuple]:
     """(page, lines, lines of the nearest page of the same host that is no copy) for pages in order of their URLs.
 
     Copies that stand together wait for the page after them, with one set of
-    lines for all.  Pages that mark their article need no other page.
+    lines for all.
     """
     before = last = None  # the last page before the copies, and the last of them
     copies: list[tuple] = []
@@ -212,10 +212,7 @@ def _with_nearest(pages: Iterator[tuple]) -> Iterator[tuple]:
                 yield row, text, max(near, key=lambda found: found[0])[1] if near else []
             before, copies = last, []
         if page:
-            if any(region == ARTICLE for _, region in page[3]):
-                yield page[2], page[3], []
-            else:
-                copies.append((page[1], page[2], copies[0][2] if copies else page[3]))
+            copies.append((page[1], page[2], copies[0][2] if copies else page[3]))
             last, own = page, lines
 
 

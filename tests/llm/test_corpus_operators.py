@@ -247,6 +247,13 @@ def test_copies_of_a_page_keep_its_text(spark):
     assert [texts[k] for k in range(4)] == ["first story"] * 3 + ["second story"]
 
 
+def test_pages_that_mark_their_article_are_compared_too():
+    page = "<div>Site name</div><article>{}</article>"
+    pages = [("h", f"/{k}", k, page_text.page_lines(page.format(story))) for k, story in enumerate(["first", "first", "second"])]
+    nearest = {k: [text for text, _ in near] for k, _, near in page_text._with_nearest(iter(pages))}
+    assert nearest == {0: ["Site name", "second"], 1: ["Site name", "second"], 2: ["Site name", "first"]}
+
+
 @pytest.mark.parametrize("page", [
     "<body class='right-sidebar'><nav>menu</nav><article>the story</article>",
     "<main class='with-comments'>the story</main>",
