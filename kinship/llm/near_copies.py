@@ -170,22 +170,26 @@ def _summary(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _first_grams(docs: DataFrame, text_col: str) -> DataFrame:
-    """(gram, digest): the first half of each set's grams, a set once per task."""
+    """(gram, digest): the first half of each set's grams, a set once per task.
+
+    Grams keep all 64 bits.  Fewer would make different grams equal in a large
+    collection, and such accidents join blocks that have nothing in common.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            grams, digests = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+            grams, digests = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for text in batch.column(0).to_pylist():
                 found = shingles(text or "")
                 if len(found) and (digest := _digest(found)) not in seen:
                     seen.add(digest)
                     n = len(found)
-                    grams.append((found[:n - -(-4 * n // 5) + 1 + EXTRA * n // 10] >> np.uint64(33)).astype(np.int32))
+                    grams.append(found[:n - -(-4 * n // 5) + 1 + EXTRA * n // 10])
                     digests.append(np.full(len(grams[-1]), digest))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams)), pa.array(np.concatenate(digests))],
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(digests))],
                                              names=["gram", "digest"])
 
-    return docs.select(text_col).mapInArrow(run, "gram int, digest long")
+    return docs.select(text_col).mapInArrow(run, "gram long, digest long")
 
 
 def _connected(edges: DataFrame, node: str, label: str) -> DataFrame:

@@ -127,6 +127,13 @@ def test_near_copies_match_all_pairs(docs, texts, part_grams, monkeypatch):
     assert {r.doc_id for r in near_copies.drop_near_copies(docs).collect()} == set(label.values())
 
 
+def test_different_grams_stay_different(spark):
+    """Unrelated texts have no gram in common, however many there are."""
+    rows = [(k, " ".join(f"{k}-{i}" for i in range(3_000)), None, None) for k in range(200)]
+    grams = near_copies._first_grams(spark.createDataFrame(rows, DOCS), "text")
+    assert grams.count() == grams.select("gram").distinct().count() > 290_000
+
+
 def test_near_copies_in_many_parts(spark, monkeypatch):
     """A chain of texts, each linked only with its neighbours, and one group that shares a passage but no link."""
     words = sentences(400, 4).split()
