@@ -173,6 +173,22 @@ def test_k_core(spark, base):
     assert got == core
 
 
+def test_k_core_joins_every_link_once_a_round(spark, monkeypatch):
+    from kinship.operators import iterative
+
+    joins, materialise = [], iterative._materialise
+
+    def counted(df, *rest):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return materialise(df, *rest)
+
+    monkeypatch.setattr(iterative, "_materialise", counted)
+    both_ways = [(a, b) for a in "abc" for b in "abc" if a != b] + [("c", "d"), ("d", "c")]
+    cores = iterative.core_numbers(spark.createDataFrame(both_ways, "user_id string, friend_id string"))
+    assert {tuple(r) for r in cores.collect()} == {("a", 2), ("b", 2), ("c", 2), ("d", 1)}
+    assert max(joins) == 2  # the links with their neighbours' estimates, and the result with the estimates before
+
+
 def test_recommendations(spark, base):
     adj = nbrs()
     want = {}
