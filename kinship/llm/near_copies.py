@@ -5,13 +5,16 @@ component is everything reachable over links.  Every link counts, none is
 estimated.
 
 1. Equal sets are one class from here on, however many copies there are.
-2. Two linked sets differ in at most a fifth of each, so their first 3 n / 10
-   common grams lie within the first n / 2 grams of both, in any order that
-   all sets share (here: by hash).  Only those grams are shuffled.  Classes
-   with too few grams in common with others leave.
-3. Of the grams that a class shares, so many of the most frequent ones can be
+2. Put a set's grams on a circle, in an order that all sets share (here: by
+   hash).  Two linked sets of union u have 4 u / 5 grams in common, and the
+   others, at most u / 5, part only so many of them from their neighbours.  So
+   at least 3 u / 5 pairs of neighbours are equal, and n / 10 of these lie
+   within the first n / 2 of both.  Only those pairs are shuffled.  Classes
+   with too few in common with others leave.  One common gram is no sign of a
+   near copy: in a large collection such accidents connect almost everything.
+3. Of the pairs that a class shares, so many of the most frequent ones can be
    ignored that one still remains for every link.  This sets aside passages
-   that many documents quote.  Classes joined by the remaining grams form
+   that many documents quote.  Classes joined by the remaining pairs form
    blocks, and no link leaves a block.
 4. A large block is dealt into parts, and every two parts meet in one task, so
    a task's memory has a bound and no link is missed.  The price is that a
@@ -38,8 +41,9 @@ from kinship.operators.skew import lookup_join
 from kinship.session import checkpoint_root
 
 WORDS = 5
-EXTRA = 3            # tenths of a set's grams that are sure to be common among those shuffled
-PART_GRAMS = 65_536  # grams of the sets in one part of a large block
+SMALLEST = 4          # grams of the smallest set that can link with a different one
+EXTRA = 1             # equal pairs among those shuffled that a link is sure to have, in tenths of a set's grams
+PART_GRAMS = 524_288  # grams of the sets in one part of a large block: two parts take some 100 MB
 _MIX = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, WORDS + 1)], np.uint64)
 
 
@@ -169,24 +173,30 @@ def _summary(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(id_col, F.xxhash64(text_col), text_col).mapInArrow(run, schema)
 
 
+def first_pairs(grams: np.ndarray) -> np.ndarray:
+    """Hashes of the first half of the pairs of neighbours in a sorted set, whose last gram is next to the first."""
+    n = len(grams)
+    pairs = grams * _MIX[0] + np.roll(grams, -1) * _MIX[1]
+    return pairs[:n - -(-3 * n // 5) + 1 + EXTRA * n // 10]
+
+
 def _first_grams(docs: DataFrame, text_col: str) -> DataFrame:
-    """(gram, digest): the first half of each set's grams, a set once per task.
+    """(gram, digest): the first pairs of neighbouring grams of each set that can have a link, a set once per task.
 
-    Grams keep all 64 bits.  Fewer would make different grams equal in a large
-    collection, and such accidents join blocks that have nothing in common.
+    ``gram`` stands for both grams of a pair and keeps all 64 bits.  Fewer
+    would make different ones equal in a large collection.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            grams, digests = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            pairs, digests = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for text in batch.column(0).to_pylist():
                 found = shingles(text or "")
-                if len(found) and (digest := _digest(found)) not in seen:
+                if len(found) >= SMALLEST and (digest := _digest(found)) not in seen:
                     seen.add(digest)
-                    n = len(found)
-                    grams.append(found[:n - -(-4 * n // 5) + 1 + EXTRA * n // 10])
-                    digests.append(np.full(len(grams[-1]), digest))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(digests))],
+                    pairs.append(first_pairs(found))
+                    digests.append(np.full(len(pairs[-1]), digest))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(pairs).view(np.int64)), pa.array(np.concatenate(digests))],
                                              names=["gram", "digest"])
 
     return docs.select(text_col).mapInArrow(run, "gram long, digest long")
@@ -218,14 +228,14 @@ def _connected(edges: DataFrame, node: str, label: str) -> DataFrame:
 
 
 def _shared_grams(docs: DataFrame, classes: DataFrame, text_col: str) -> DataFrame:
-    """(digest, least): ties every class that can have a link to the smallest one with the same rare gram."""
+    """(digest, least): ties every class that can have a link to the smallest one with the same rare pair of grams."""
     ordered = Window.partitionBy("gram").orderBy("digest")
     same_gram = Window.partitionBy("gram")
     shared = (_first_grams(docs, text_col)
               .withColumn("before", F.lag("digest").over(ordered))
               .where("before is null or before != digest")
               .withColumn("sets", F.count(F.lit(1)).over(same_gram)).where("sets > 1"))
-    needed = F.expr(f"1 + {8 * EXTRA} * n_shingles div 100")  # common first grams with the smallest set that can link
+    needed = F.expr(f"1 + {8 * EXTRA} * n_shingles div 100")  # common first pairs with the smallest set that can link
     grams = (shared.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("grams"))
              .join(classes, "digest").where(F.size("grams") >= needed)
              .select("digest", F.explode(F.slice("grams", F.lit(1), (F.size("grams") - needed + 1).cast("int")))

@@ -134,6 +134,27 @@ def test_different_grams_stay_different(spark):
     assert grams.count() == grams.select("gram").distinct().count() > 290_000
 
 
+def test_scattered_common_passages_tie_nothing(spark):
+    """Every text consists of passages that others quote too, but no two texts have more than one in common."""
+    passages = {(i, j): sentences(10, 100 * i + j) for i in range(11) for j in range(i)}
+    rows = [(i, " ".join(passages[max(i, j), min(i, j)] for j in range(11) if j != i), "", "") for i in range(11)]
+    docs = spark.createDataFrame(rows, DOCS)
+    classes = near_copies._summary(docs, "doc_id", "text").select("digest", "n_shingles")
+    assert near_copies._shared_grams(docs, classes, "text").count() == 0
+
+
+def test_linked_sets_have_first_pairs_in_common():
+    rng = np.random.default_rng(8)
+    for size in [*range(4, 60), 400, 1_000] * 5:
+        union = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+        unlike = rng.permutation(union)[:size // 5]
+        cut = rng.integers(0, len(unlike) + 1)
+        a, b = np.setdiff1d(union, unlike[:cut]), np.setdiff1d(union, unlike[cut:])
+        assert near_copies.linked(len(np.intersect1d(a, b)), len(a), len(b))
+        common = np.intersect1d(near_copies.first_pairs(a), near_copies.first_pairs(b))
+        assert len(common) >= 1 + 8 * near_copies.EXTRA * max(len(a), len(b)) // 100
+
+
 def test_near_copies_in_many_parts(spark, monkeypatch):
     """A chain of texts, each linked only with its neighbours, and one group that shares a passage but no link."""
     words = sentences(400, 4).split()
