@@ -19,12 +19,14 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinship.operators.skew import lookup_join
 from kinship.operators.topk import top_k_per_group
 
+SHARE = 5_000  # edges of a user that share one copy of the user's list
+
 
 def in_degrees(edges: DataFrame) -> DataFrame:
     """friend_id, n_listers: number of edges pointing to each id."""
@@ -66,12 +68,34 @@ def one_way(edges: DataFrame) -> DataFrame:
 
 
 def mutual_counts(nbrs: DataFrame) -> DataFrame:
-    """user_id, friend_id, n_mutual for every edge: |N(u) & N(f)|."""
-    per_edge = nbrs.select("user_id", "nbrs", F.explode("nbrs").alias("friend_id"))
-    other = nbrs.select(F.col("user_id").alias("friend_id"), F.col("nbrs").alias("nbrs_f"))
-    joined = lookup_join(per_edge, other, "friend_id", "left")
-    n = F.coalesce(F.size(F.array_intersect("nbrs", "nbrs_f")), F.lit(0))
-    return joined.select("user_id", "friend_id", n.cast("long").alias("n_mutual"))
+    """user_id, friend_id, n_mutual for every edge: |N(u) & N(f)|.
+
+    The shorter of the two lists travels to the longer one.  The other way
+    round, a user with many friends would send a long list to each of them.
+    """
+    listers = in_degrees(nbrs.select("user_id", F.explode("nbrs").alias("friend_id"))).withColumnRenamed("friend_id", "user_id")
+    copies = F.floor((F.size("nbrs") + F.coalesce("n_listers", F.lit(0))) / SHARE) + 1
+    lists = nbrs.where(F.size("nbrs") > 0).join(listers.hint("merge"), "user_id", "left").select("user_id", "nbrs", copies.alias("copies"))
+    end = F.struct(F.size("nbrs").alias("size"), F.col("user_id").alias("id"), "copies")
+    edges = lists.select("user_id", end.alias("own"), F.explode("nbrs").alias("friend_id"))
+    sized = lookup_join(edges, lists.select(F.col("user_id").alias("friend_id"), end.alias("far")), "friend_id", "left")
+    # A friend without a list has no mutual friends; the user stands in for them, so that the pair stays.
+    short, long = F.least("own", "far"), F.when(F.col("far").isNull(), F.col("own")).otherwise(F.greatest("own", "far"))
+    copy_of = lambda end: F.pmod(F.xxhash64("user_id", "friend_id"), end["copies"]).cast("int")
+    pairs = sized.select("user_id", "friend_id", F.col("far").isNull().alias("alone"), (short["id"] == F.col("user_id")).alias("first"),
+                         copy_of(short).alias("short_copy"), copy_of(long).alias("long_copy"))
+
+    def with_list(rows: DataFrame, side: str, owner: Column) -> DataFrame:
+        """Add the list of ``owner``, whose pairs share the copies of it."""
+        known = lists.select(F.col("user_id").alias("_id"), F.col("nbrs").alias(f"{side}_list"),
+                             F.explode(F.sequence(F.lit(0), F.col("copies").cast("int") - 1)).alias("_copy"))
+        return (rows.join(known.hint("merge"), (owner == F.col("_id")) & (F.col(f"{side}_copy") == F.col("_copy")))
+                .drop("_id", "_copy", f"{side}_copy"))
+
+    both = with_list(pairs, "short", F.when(F.col("first"), F.col("user_id")).otherwise(F.col("friend_id")))
+    both = with_list(both, "long", F.when(~F.col("alone") & F.col("first"), F.col("friend_id")).otherwise(F.col("user_id")))
+    n = F.when(F.col("alone"), 0).otherwise(F.size(F.array_intersect("short_list", "long_list")))
+    return both.select("user_id", "friend_id", n.cast("long").alias("n_mutual"))
 
 
 def two_hop_paths(nbrs: DataFrame) -> DataFrame:

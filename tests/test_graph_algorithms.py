@@ -13,6 +13,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
+from kinship.operators import graph as measures
 from kinship.plans import algorithms, graph
 from tests.conftest import LINE_SCHEMA, PAIR_SCHEMA, write_tables
 
@@ -307,3 +308,13 @@ def test_hop_distance_many_pairs(spark):
     p = spark.createDataFrame(pairs, "user_a string, user_b string")
     got = {(row["user_a"], row["user_b"]): row["hops"] for row in hop_distances(e, p).collect()}
     assert got == {pair: bfs(*pair) for pair in set(pairs)}
+
+
+def test_mutual_counts_with_shared_copies_of_lists(spark, monkeypatch):
+    """Popular users, whose lists are copied, count as others do; so do friends without a list."""
+    monkeypatch.setattr(measures, "SHARE", 7)
+    lists = {"hub": [f"u{i}" for i in range(60)], "empty": []}
+    lists |= {f"u{i}": ["hub", "gone", "empty", *(f"u{(i + k) % 60}" for k in (1, 2, 5))] for i in range(60)}
+    found = {(r.user_id, r.friend_id): r.n_mutual for r in measures.mutual_counts(
+        spark.createDataFrame(list(lists.items()), "user_id string, nbrs array<string>")).collect()}
+    assert found == {(u, f): len({*friends} & {*lists.get(f, [])}) for u, friends in lists.items() for f in friends}
