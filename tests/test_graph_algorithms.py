@@ -318,3 +318,18 @@ def test_mutual_counts_with_shared_copies_of_lists(spark, monkeypatch):
     found = {(r.user_id, r.friend_id): r.n_mutual for r in measures.mutual_counts(
         spark.createDataFrame(list(lists.items()), "user_id string, nbrs array<string>")).collect()}
     assert found == {(u, f): len({*friends} & {*lists.get(f, [])}) for u, friends in lists.items() for f in friends}
+
+
+@pytest.mark.parametrize("job", ["community_summary"])
+def test_rounds_carry_numbers_instead_of_ids(spark, base, monkeypatch, job):
+    from kinship.operators import iterative
+
+    kept, materialise = [], iterative._materialise
+
+    def noted(df, *rest):
+        kept.extend(df.dtypes)
+        return materialise(df, *rest)
+
+    monkeypatch.setattr(iterative, "_materialise", noted)
+    assert getattr(algorithms, job)(spark, base).count() > 0
+    assert kept and not [column for column in kept if "string" in column[1]]
