@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinship.operators.hubs import named, numbered
+from kinship.operators.iterative import linked, told
 from kinship.operators.skew import lookup_join
 from kinship.operators.topk import top_k_per_group
 
@@ -134,38 +136,34 @@ def two_hop_reach(lists: DataFrame, nbrs: DataFrame) -> DataFrame:
         "user_id", "n_direct", F.coalesce("n_reach", F.lit(0)).cast("long").alias("n_reach"))
 
 
-def link_degrees(links: DataFrame) -> DataFrame:
-    """user_id, degree over undirected links."""
-    return links.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
-
-
-def triangles(links: DataFrame) -> DataFrame:
-    """user_id, degree, triangles for every id with at least one link.
+def triangles(nbrs: DataFrame) -> DataFrame:
+    """user_id, degree, triangles for every id that the friend lists ``nbrs`` link, in either direction.
 
     Each link is oriented from the endpoint that is lower by (degree, id);
     a triangle is then found exactly once, on its lowest oriented edge, as
-    an element of the intersection of the two oriented neighbourhoods.
+    an element of the intersection of the two oriented neighbourhoods.  Ids
+    are numbers all the way, so these neighbourhoods travel as small arrays.
     """
-    deg = link_degrees(links)
-    dv = deg.select(F.col("user_id").alias("friend_id"), F.col("degree").alias("dv"))
-    du = deg.select(F.col("user_id"), F.col("degree").alias("du"))
-    rank_u = F.struct(F.col("du").alias("d"), F.col("user_id").alias("id"))
-    rank_v = F.struct(F.col("dv").alias("d"), F.col("friend_id").alias("id"))
-    with_du = lookup_join(links, du, "user_id", spread="friend_id")
-    oriented = (lookup_join(with_du, dv, "friend_id")
-                .where(rank_u < rank_v).select("user_id", "friend_id"))
+    names, lists = numbered(nbrs)
+    near = linked(lists)
+    deg = near.groupBy("user").agg(F.sum(F.size("near")).alias("degree"))
+    # A place is degree and number in one long, so places order as links are oriented.
+    places = deg.select("user", (F.shiftleft("degree", 32) + F.col("user")).alias("place"))
+    number = F.col("place").bitwiseAND((1 << 32) - 1).cast("int")
     # Oriented out-lists hold at most sqrt(2m) ids each.
-    out_nbrs = oriented.groupBy("user_id").agg(F.collect_list("friend_id").alias("out_u"))
-    out_v = out_nbrs.select(F.col("user_id").alias("friend_id"), F.col("out_u").alias("out_v"))
+    out = (told(near, places, "place").join(places.withColumnRenamed("place", "own").hint("merge"), "user").where("own < place")
+           .groupBy("user").agg(F.collect_list(number).alias("out_u")).checkpoint())
+    out_v = out.select(F.col("user").alias("friend"), F.col("out_u").alias("out_v"))
     # The far end first: links to an id without an out-list end here, before they carry arrays.
-    tri = (lookup_join(oriented, out_v, "friend_id").join(out_nbrs, "user_id")
-           .select("user_id", "friend_id",
-                   F.explode(F.array_intersect("out_u", "out_v")).alias("third")))
-    credits = (tri.select(F.explode(F.array("user_id", "friend_id", "third")).alias("user_id"))
-               .groupBy("user_id").agg(F.count(F.lit(1)).alias("triangles")))
-    return deg.join(credits, "user_id", "left").select(
-        "user_id", F.col("degree").cast("long").alias("degree"),
-        F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles"))
+    tri = (out.select("user", F.explode("out_u").alias("friend")).join(out_v.hint("merge"), "friend")
+           .join(out.hint("merge"), "user")
+           .select("user", "friend", F.array_intersect("out_u", "out_v").alias("thirds")).where(F.size("thirds") > 0))
+    # The link's ends are in as many triangles as there are thirds.
+    ends = F.array(*[F.struct(F.col(end).alias("user"), F.size("thirds").alias("n")) for end in ("user", "friend")])
+    credits = (tri.select(F.explode(F.concat(ends, F.transform("thirds", lambda x: F.struct(x.alias("user"), F.lit(1).alias("n"))))).alias("c"))
+               .groupBy("c.user").agg(F.sum("c.n").alias("triangles")))
+    return deg.join(credits.hint("merge"), "user", "left").join(named(names, "user", "user_id"), "user").select(
+        "user_id", "degree", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles"))
 
 
 def clustering(tri: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def friend_recommendations_explained(spark: SparkSession, base: str, n: int = 10
 
 def triangle_counts(spark: SparkSession, base: str) -> DataFrame:
     """user_id, degree, triangles in the undirected graph."""
-    return G.triangles(L.undirected_links(common.edges(spark, base)))
+    return G.triangles(common.neighbours(spark, base))
 
 
 def clustering_coefficient(spark: SparkSession, base: str) -> DataFrame:

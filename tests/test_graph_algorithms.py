@@ -333,3 +333,10 @@ def test_rounds_carry_numbers_instead_of_ids(spark, base, monkeypatch, job):
     monkeypatch.setattr(iterative, "_materialise", noted)
     assert getattr(algorithms, job)(spark, base).count() > 0
     assert kept and not [column for column in kept if "string" in column[1]]
+
+
+def test_triangles_carry_numbers_instead_of_ids(spark, base):
+    from kinship.plans import graph
+
+    plan = graph.triangle_counts(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect" in plan and "friend_id" not in plan
