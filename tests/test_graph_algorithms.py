@@ -335,8 +335,9 @@ def test_rounds_carry_numbers_instead_of_ids(spark, base, monkeypatch, job):
     assert kept and not [column for column in kept if "string" in column[1]]
 
 
-def test_triangles_carry_numbers_instead_of_ids(spark, base):
+@pytest.mark.parametrize("job", ["triangle_counts", "clustering_coefficient"])
+def test_triangles_carry_numbers_instead_of_ids(spark, base, job):
     from kinship.plans import graph
 
-    plan = graph.triangle_counts(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    plan = getattr(graph, job)(spark, base)._jdf.queryExecution().optimizedPlan().toString()
     assert "array_intersect" in plan and "friend_id" not in plan
