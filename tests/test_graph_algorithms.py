@@ -320,7 +320,7 @@ def test_mutual_counts_with_shared_copies_of_lists(spark, monkeypatch):
     assert found == {(u, f): len({*friends} & {*lists.get(f, [])}) for u, friends in lists.items() for f in friends}
 
 
-@pytest.mark.parametrize("job", ["community_summary", "label_propagation_communities", "pagerank"])
+@pytest.mark.parametrize("job", ["community_summary", "label_propagation_communities", "pagerank", "connected_components"])
 def test_rounds_carry_numbers_instead_of_ids(spark, base, monkeypatch, job):
     from kinship.operators import iterative
 
